@@ -1,0 +1 @@
+"""Reference SQL for the scoring rules, as DuckDB text over the input tables."""

@@ -1,0 +1,10 @@
+"""Reference SQL: the scoring rules restated as plain SQL over the raw input tables.
+
+Each statement reads the tables ``event_lines``, ``repo_langs``, ``post_lines``,
+``tag_catalog`` and ``hub_events`` and returns what the job of the same name returns.
+They are written for DuckDB and parse the raw text with SQL string, JSON and regular
+expression functions, independently of the Spark code, so the tests can compare the
+two on whole tables.
+"""
+
+ORACLES: dict[str, str] = {}
