@@ -118,15 +118,17 @@ def hourly_activity_counts(events: DataFrame, main: DataFrame) -> DataFrame:
 
 
 def active_repos_by_language(events: DataFrame, main: DataFrame, approx: bool = False,
-                             rsd: float = 0.01) -> DataFrame:
+                             lg_k: int = 14) -> DataFrame:
     """Distinct active repositories and events per quarter and main language.
 
-    With ``approx=True`` the distinct count is a HyperLogLog++ estimate with relative
-    standard deviation ``rsd``, which keeps a fixed-size sketch per group instead of the
-    set of names.
+    With ``approx=True`` the distinct count comes from a mergeable HyperLogLog sketch
+    (Apache DataSketches, ``2**lg_k`` registers) built per task and merged per group,
+    so no group ever holds its set of names.  The sketch keeps small sets as exact
+    hash lists and switches to registers only for large ones; at ``lg_k=14`` the
+    relative standard error is under 1%, so estimates stay well inside 5%.
     """
     labelled = labelled_counts(events, main)
-    repos = (F.approx_count_distinct("repo_name", rsd).cast("double") if approx
+    repos = (F.hll_sketch_estimate(F.hll_sketch_agg("repo_name", lg_k)).cast("double") if approx
              else F.count_distinct("repo_name"))
     return labelled.groupBy("time", "language").agg(
         repos.alias("repos"), F.sum("n").alias("events")

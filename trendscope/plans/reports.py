@@ -54,7 +54,7 @@ def active_repos_by_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_active_repos(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct active repositories (HyperLogLog++) per quarter and language."""
+    """Estimated distinct active repositories (HyperLogLog sketch) per quarter and language."""
     inputs = _inputs(spark, folder)
     return act.active_repos_by_language(inputs.events().rows, _main(inputs), approx=True)
 
