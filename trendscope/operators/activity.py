@@ -55,19 +55,23 @@ def repo_period_counts(events: DataFrame, period=quarter_key, types=SCORED_TYPES
 def labelled_counts(events: DataFrame, main: DataFrame, period=quarter_key,
                     types=SCORED_TYPES) -> DataFrame:
     """Per-repository counts joined to every listing: ``repo_name, metric, time, language, n``."""
-    return repo_period_counts(events, period, types).join(
-        main.select("repo_name", "language"), "repo_name"
-    )
+    return label_repo_counts(repo_period_counts(events, period, types), main)
+
+
+def label_repo_counts(repo_counts: DataFrame, main: DataFrame) -> DataFrame:
+    """Join per-repository counts (``repo_name, metric, time, n``) to every kept listing."""
+    return repo_counts.join(main.select("repo_name", "language"), "repo_name")
+
+
+def sum_labelled(labelled: DataFrame) -> DataFrame:
+    """``metric, time, language, n`` totals of labelled per-repository counts."""
+    return labelled.groupBy("metric", "time", "language").agg(F.sum("n").alias("n"))
 
 
 def count_events(events: DataFrame, main: DataFrame, period=quarter_key,
                  types=SCORED_TYPES) -> DataFrame:
     """Labelled events per metric, period and main language (``metric, time, language, n``)."""
-    return (
-        labelled_counts(events, main, period, types)
-        .groupBy("metric", "time", "language")
-        .agg(F.sum("n").alias("n"))
-    )
+    return sum_labelled(labelled_counts(events, main, period, types))
 
 
 def min_support(counts: DataFrame, min_count: int = 100) -> DataFrame:

@@ -28,19 +28,26 @@ def filter_min_period(posts: DataFrame, min_period: str = "20151") -> DataFrame:
     return posts.where(F.col("time") >= F.lit(min_period))
 
 
-def count_tags(posts: DataFrame) -> DataFrame:
+def count_tags(posts: DataFrame, weight: str | None = None) -> DataFrame:
     """Posts per quarter and tag (``time, tag, n``); a post counts once per distinct tag.
 
     Tags are exploded per post and counted with a partial (map-side) aggregate, so a
-    very popular tag is summed within each task before the shuffle.
+    very popular tag is summed within each task before the shuffle.  With ``weight``
+    each row stands for that many posts (rows of ``tag_set_counts``).
     """
+    n = F.lit(1) if weight is None else F.col(weight)
     return (
-        posts.select("time", F.explode("tags").alias("tag"))
+        posts.select("time", F.explode("tags").alias("tag"), n.alias("_w"))
         .groupBy("time", "tag")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_w").cast("long").alias("n"))
     )
 
 
+def tag_set_counts(posts: DataFrame) -> DataFrame:
+    """Posts per quarter and sorted tag set (``time, tags, n``), a compact form of the posts."""
+    return posts.groupBy("time", F.array_sort("tags").alias("tags")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def join_display_names(tag_counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Counts of catalog tags with the catalog's kind and display name."""
     return tag_counts.join(catalog.select("tag", "kind", "name"), "tag").select(

@@ -21,8 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscope.functions.periods import quarter_key
-from trendscope.operators.activity import count_events, min_support, semi_join_catalog
-from trendscope.operators.posts import count_tags, filter_min_period, named_post_counts, post_periods
+from trendscope.functions.tags import parse_tags
+from trendscope.operators.activity import (
+    count_events, label_repo_counts, metric_of, min_support, semi_join_catalog, sum_labelled,
+)
+from trendscope.operators.posts import (
+    QUARTER_RULES, count_tags, filter_min_period, named_post_counts, post_periods,
+)
 from trendscope.operators.repos import repo_main_languages
 from trendscope.operators.scoring import (
     DEFAULT_WEIGHTS,
@@ -32,8 +37,10 @@ from trendscope.operators.scoring import (
 )
 from trendscope.sinks.documents import DocumentStore
 from trendscope.sinks.text import write_score_text
-from trendscope.sources.checked import Checked
+from trendscope.sources.archive import SCORED_TYPES
+from trendscope.sources.checked import REASON, RECORD, Checked
 from trendscope.sources.tables import Inputs
+from trendscope.workspace import run_side_by_side
 
 # The seven published tables, in publication order.
 TABLE_NAMES = ("Tech", "LangCombined", "NumPost", "NumPush", "NumPR", "NumIssue", "NumStar")
@@ -127,26 +134,98 @@ def publish_tables(docs: DataFrame, store: DocumentStore | None = None,
               docs.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
     written = [t for t in tables if counts.get(t, 0) > 0]
     if store is not None:
-        for t in written:
-            store.write(docs.where(F.col("table") == t), t)
+        run_side_by_side(
+            (lambda t=t: store.write(docs.where(F.col("table") == t), t)) for t in written)
     else:
         write_score_text(docs, text_folder, written)
     return spark.createDataFrame([(t, counts[t]) for t in written], "table string, documents bigint")
 
 
+def compact_events(events: Checked, types=SCORED_TYPES, period=quarter_key) -> DataFrame:
+    """One pass over checkpoint lines: what scoring and the quarantine need of them.
+
+    Usable events of the scored types become counts per repository, metric and quarter
+    (``repo_name, metric, time, n``); rejected lines are kept with how often each occurs
+    (``_record, _reason, n``).  Both come out of one partial aggregate, so the lines are
+    read and split once and a very active repository collapses before the shuffle.
+    """
+    p = events.parsed
+    bad = F.col(REASON).isNotNull()
+    scored = ~bad & F.col("event_type").isin(list(types))
+    return p.where(scored | bad).groupBy(
+        F.when(scored, F.col("repo_name")).alias("repo_name"),
+        F.when(scored, metric_of(F.col("event_type"))).alias("metric"),
+        F.when(scored, period(F.col("created_at"))).alias("time"),
+        F.when(bad, F.col(RECORD)).alias(RECORD),
+        F.when(bad, F.col(REASON)).alias(REASON),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def compact_posts(posts: Checked, settings: Settings = Settings()) -> DataFrame:
+    """One pass over the dump: posts per quarter and tag set, and the rejected lines.
+
+    Usable posts from ``settings.min_period`` on become ``time, tags, n`` (tags sorted,
+    distinct, lower-cased); rejected lines are kept as ``_record, _reason, n``.
+    """
+    p = posts.parsed
+    bad = F.col(REASON).isNotNull()
+    time = QUARTER_RULES[settings.quarters](F.col("created_at"))
+    kept = ~bad & (time >= F.lit(settings.min_period))
+    return p.where(kept | bad).groupBy(
+        F.when(kept, time).alias("time"),
+        F.when(kept, F.array_sort(parse_tags(F.col("tags")))).alias("tags"),
+        F.when(bad, F.col(RECORD)).alias(RECORD),
+        F.when(bad, F.col(REASON)).alias(REASON),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def compact_rejects(compact: DataFrame, source: str) -> DataFrame:
+    """The rejected records of a compact table, each occurrence on its own row."""
+    return compact.where(F.col(REASON).isNotNull()).select(
+        F.lit(source).alias("source"), F.col(RECORD).alias("record"), F.col(REASON).alias("reason"),
+        F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one"),
+    ).drop("_one")
+
+
+def scores_from_compact(events: DataFrame, posts: DataFrame, repos: DataFrame, catalog: DataFrame,
+                        settings: Settings = Settings()) -> DataFrame:
+    """The seven tables from ``compact_events`` and ``compact_posts`` output."""
+    main = repo_main_languages(repos, settings.min_bytes)
+    repo_counts = events.where(F.col(REASON).isNull()).select("repo_name", "metric", "time", "n")
+    counts = semi_join_catalog(min_support(sum_labelled(label_repo_counts(repo_counts, main)),
+                                           settings.min_count), catalog)
+    activity = percent_share(counts).select("metric", "time", "language", "score")
+    tags = count_tags(posts.where(F.col(REASON).isNull()), weight="n")
+    post = percent_share(named_post_counts(tags, catalog)).select("metric", "time", "language", "score")
+    base = post.unionByName(activity).checkpoint()
+    combined = combine_scores(base, settings.weights, weighting=settings.weighting)
+    return base.unionByName(combined)
+
+
 def run_trend_report(spark: SparkSession, inputs: Inputs, out_dir: str,
-                     store: DocumentStore | None = None, settings: Settings = Settings(),
-                     checked=None) -> tuple[DataFrame, DataFrame]:
+                     store: DocumentStore | None = None,
+                     settings: Settings = Settings()) -> tuple[DataFrame, DataFrame]:
     """Compute, publish and quarantine in one run; returns ``(documents, written counts)``.
 
-    The score documents are small; they are checkpointed once so the publication and
-    the returned table reuse them instead of recomputing the inputs.  Text tables go to
-    ``<out_dir>/tables`` when no store is given, and the quarantine to
-    ``<out_dir>/quarantine``.
+    Each input is read and parsed once: the checkpoint lines and the post dump are
+    reduced to compact tables (``compact_events``, ``compact_posts``) that are
+    materialised in the checkpoint folder and feed both the scores and the quarantine.
+    The score documents are small and checkpointed once, so the seven writes and the
+    returned table reuse them.  Text tables go to ``<out_dir>/tables`` when no store is
+    given, the quarantine to ``<out_dir>/quarantine``.
     """
-    docs = trend_report(inputs, settings, materialize=True).checkpoint()
-    counts = publish_tables(docs, store=store,
-                            text_folder=None if store else f"{out_dir}/tables")
-    rejects = input_quarantine(inputs) if checked is None else quarantine(*checked)
-    rejects.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    repos = inputs.repos().compact().checkpoint()
+    events, posts = run_side_by_side([
+        lambda: compact_events(inputs.events()).checkpoint(),
+        lambda: compact_posts(inputs.tagged_posts(), settings).checkpoint(),
+    ])
+    docs = score_documents(scores_from_compact(
+        events, posts, repos.rows, inputs.catalog(settings.fix_typos), settings)).checkpoint()
+    rejects = compact_rejects(events, "event_lines").unionByName(repos.rejects).unionByName(
+        compact_rejects(posts, "post_lines"))
+    counts, _ = run_side_by_side([
+        lambda: publish_tables(docs, store=store,
+                               text_folder=None if store else f"{out_dir}/tables"),
+        lambda: rejects.write.mode("errorifexists").parquet(f"{out_dir}/quarantine"),
+    ])
     return docs, counts

@@ -13,7 +13,7 @@ from trendscope.functions.periods import month_key
 from trendscope.operators import reports as rep
 from trendscope.operators import scoring as sc
 from trendscope.plans import report as rp
-from trendscope.sinks.text import write_event_lines
+from trendscope.plans.cleaning import clean_to_checkpoint
 from trendscope.sources.archive import clean_archive
 from trendscope.sources.event_lines import check_event_rows
 from trendscope.sources.tables import Inputs
@@ -120,23 +120,20 @@ def deduplicated_activity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_trend_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All seven tables from the raw archive; writes the cleaned checkpoint on the side.
+    """All seven tables from the raw archive, through the cleaned checkpoint.
 
-    The cleaned checkpoint, the published tables and the quarantine (raw rows,
-    repositories and posts) go to a fresh folder under the checkpoint folder.
+    The archive is cleaned into ``<out>/cleaning/events`` (with its quarantine), and the
+    scoring job then reads that checkpoint, which is far smaller than the archive, with
+    the usual rules; repository and post inputs are read as in ``trend_report``.
     """
     inputs = _inputs(spark, folder, with_archive=True)
     out = fresh_dir(spark, "raw_trend_report")
-    cleaned, checked = raw_events(inputs)
-    write_event_lines(cleaned.rows, f"{out}/cleaned_events")
-    settings = rp.Settings()
-    docs = sc.score_documents(rp.score_tables(
-        checked.rows, inputs.repos().rows, inputs.tagged_posts().rows, inputs.catalog(), settings,
-        materialize=True,
-    )).checkpoint()
-    rp.publish_tables(docs, text_folder=f"{out}/tables")
-    rp.quarantine(cleaned, checked, inputs.repos(), inputs.tagged_posts()).write.parquet(
-        f"{out}/quarantine")
+    clean_to_checkpoint(inputs.hub_events, f"{out}/cleaning")
+    cleaned = Inputs(
+        event_lines=spark.read.text(f"{out}/cleaning/events").withColumnRenamed("value", "line"),
+        repo_langs=inputs.repo_langs, post_lines=inputs.post_lines, tag_catalog=inputs.tag_catalog,
+    )
+    docs, _ = rp.run_trend_report(spark, cleaned, f"{out}/report")
     return docs
 
 

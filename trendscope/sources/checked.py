@@ -64,6 +64,16 @@ class Checked:
             *[F.when(bad, F.raise_error(message)).otherwise(F.col(c)).alias(c) for c in self.columns]
         )
 
+    def compact(self) -> "Checked":
+        """The same records with the raw text kept only for rejects (for materialising)."""
+        bad = F.col(REASON).isNotNull()
+        parsed = self.parsed.select(*self.columns, F.when(bad, F.col(RECORD)).alias(RECORD), REASON)
+        return Checked(parsed, self.source, self.columns)
+
+    def checkpoint(self) -> "Checked":
+        """Materialise the parsed records in the session's checkpoint folder."""
+        return Checked(self.parsed.checkpoint(), self.source, self.columns)
+
     def where(self, condition) -> "Checked":
         """Restrict the records (usable or not) before either view is taken."""
         return Checked(self.parsed.where(condition), self.source, self.columns)

@@ -25,3 +25,19 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the work root for one run of ``name``."""
     return f"{work_root(spark)}/trendscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_side_by_side(actions, max_threads: int = 8) -> list:
+    """Run independent Spark actions from a few driver threads and return their results.
+
+    Spark schedules the jobs of different threads at the same time, so small writes
+    (one per output table) share the executors instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if not actions:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_threads, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
