@@ -140,3 +140,18 @@ def test_hours_compare_as_times(spark):
     df = spark.createDataFrame([(f"2016-03-05-{h}.json.gz",) for h in range(24)], "source_file string")
     got = sorted(r[0] for r in select_archive_hours(df, "2016-03-05-9", "2016-03-05-10").collect())
     assert got == ["2016-03-05-10.json.gz", "2016-03-05-9.json.gz"]
+
+
+def test_hourly_archive_files_by_range(spark, tmp):
+    import gzip
+    # Made-up hourly archive files, one event each.
+    for hour in (8, 9, 10, 11):
+        line = ('{"id":"%d","type":"PushEvent","created_at":"2016-03-05T%02d:10:00Z",'
+                '"repo":{"id":1,"name":"o/a","url":"u"},"actor":{"id":1,"login":"x"},'
+                '"payload":"{}","public":true}' % (hour, hour))
+        with gzip.open(f"{tmp}/2016-03-05-{hour}.json.gz", "wt") as f:
+            f.write(line + "\n")
+    from trendscope.sources.archive import read_hourly_archive
+    got = read_hourly_archive(spark, tmp, "2016-03-05-9", "2016-03-05-10").rows
+    assert sorted((r["event_id"], r["source_file"]) for r in got.collect()) == [
+        ("10", "2016-03-05-10.json.gz"), ("9", "2016-03-05-9.json.gz")]

@@ -146,6 +146,17 @@ def language_rank_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return rep.language_rank_by_quarter(_combined(spark, folder))
 
 
+def yearly_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Combined score per language averaged over the quarters of each calendar year."""
+    return rep.yearly_scores(_combined(spark, folder))
+
+
+def technology_rank_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Front-end technologies ranked within each quarter by their share of tag mentions."""
+    tech = _posts(_inputs(spark, folder)).where(F.col("metric") == "Tech")
+    return rep.language_rank_by_quarter(tech).withColumnRenamed("language", "technology")
+
+
 def quarter_over_quarter_change(spark: SparkSession, folder: str) -> DataFrame:
     """Score change from the previous quarter, for all seven tables."""
     return rep.quarter_over_quarter_change(rp.trend_report(_inputs(spark, folder)))
