@@ -97,3 +97,22 @@ def test_score_line_format(spark):
         "value", "_id string, time string, language string, score double",
         {"allowUnquotedFieldNames": "true"}).alias("d")).select("d.*")
     assert sorted(tuple(r) for r in parsed.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_keys_do_not_depend_on_the_session_zone(spark):
+    # 2016-03-13T02:30 does not exist in Los Angeles local time; keys must not move.
+    rows = [("2016-03-13T02:30:00Z", "2016-03-13-2.json.gz"), ("2016-03-31T23:30:00-08:00", "2016-04-01-7.json.gz")]
+    df = spark.createDataFrame(rows, "c string, f string")
+    exprs = [fp.hour_key("c").alias("h"), fp.event_time_ok("c").alias("ok"),
+             fp.event_hour_epoch("c").alias("e"), fp.file_hour_epoch("f").alias("fh"),
+             fp.hour_label(fp.event_hour_epoch("c")).alias("label")]
+    before = df.select(*exprs).collect()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = df.select(*exprs).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
+    assert before[0]["h"] == "20161031302" and before[0]["label"] == "2016-03-13T02"
+    assert before[1]["fh"] - before[1]["e"] == 0

@@ -20,3 +20,13 @@ def test_parsers_run_once_per_record(spark, tmp):
         "_jdf").queryExecution().optimizedPlan().toString()
     assert text.count("parseJson") == 1
     assert text.count("split(") == 1
+
+
+def test_events_are_counted_per_repository_before_the_join(spark, tmp):
+    from trendscope.operators.activity import count_events
+    from trendscope.operators.repos import repo_main_languages
+    inputs = golden_inputs(spark, tmp)
+    plan = count_events(inputs.events().rows, repo_main_languages(inputs.repos().rows))._jdf \
+        .queryExecution().optimizedPlan().toString()
+    join_at = plan.index("Join Inner")
+    assert "Aggregate [repo_name" in plan[join_at:]
