@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscope.functions.periods import post_time_ok
-from trendscope.sources.checked import REASON, RECORD, Checked
+from trendscope.sources.checked import REASON, RECORD, Checked, spread_for_parsing
 
 POST_COLUMNS = ("post_id", "created_at", "tags")
 _ROW_SCHEMA = "_Id BIGINT, _CreationDate STRING, _Tags STRING, _corrupt_record STRING"
@@ -23,7 +23,7 @@ _ROW_SCHEMA = "_Id BIGINT, _CreationDate STRING, _Tags STRING, _corrupt_record S
 
 def _parse(lines: DataFrame, column: str) -> DataFrame:
     line = F.col(column)
-    rows = lines.where(line.contains("row"))
+    rows = spread_for_parsing(lines.where(line.contains("row")))
     # inline(array(...)) evaluates the XML parse once per line: later filters on the
     # parsed fields cannot be pushed beneath the generator and re-run the parser.
     parsed = rows.select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendscope.sources.checked import REASON, RECORD, Checked, evaluate_once
+from trendscope.sources.checked import REASON, RECORD, Checked, evaluate_once, spread_for_parsing
 
 LANGUAGES_TYPE = "array<struct<name:string,bytes:bigint>>"
 
@@ -36,7 +36,7 @@ def parse_repo_languages(repos: DataFrame, name_col: str = "repo_name",
                          language_col: str = "language") -> Checked:
     """Parse each row's language JSON into ``languages``; keep the written entry order."""
     variant = evaluate_once(
-        repos,
+        spread_for_parsing(repos),
         F.col(name_col).alias("repo_name"),
         F.concat(F.col(name_col), F.lit("\t"), F.coalesce(F.col(language_col), F.lit(""))).alias(RECORD),
         F.col(language_col).alias("_text"),

@@ -22,9 +22,27 @@ from trendscope.sources.posts import parse_post_lines, parse_tagged_posts
 from trendscope.sources.repos import parse_repo_languages
 
 
+# Column layout of each input table.  Reading with a given schema skips Spark's
+# schema-inference pass over the files' footers.
+TABLE_SCHEMAS = {
+    "event_lines": "line string",
+    "repo_langs": "repo_name string, language string",
+    "post_lines": "line string",
+    "tag_catalog": "tag string, kind string, name string",
+    "hub_events": (
+        "event_id string, event_type string, created_at string, "
+        "repo struct<id: bigint, name: string, url: string>, "
+        "actor struct<id: bigint, login: string>, payload string, public boolean, source_file string"
+    ),
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the parquet table ``name`` of ``folder`` (``<folder>/<name>.parquet``)."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
