@@ -202,17 +202,28 @@ def scores_from_compact(events: DataFrame, posts: DataFrame, repos: DataFrame, c
     return base.unionByName(combined)
 
 
-def run_trend_report(spark: SparkSession, inputs: Inputs, out_dir: str,
-                     store: DocumentStore | None = None,
-                     settings: Settings = Settings()) -> tuple[DataFrame, DataFrame]:
-    """Compute, publish and quarantine in one run; returns ``(documents, written counts)``.
+@dataclass(frozen=True)
+class ReportRun:
+    """A materialised scoring run: score documents and the compact inputs behind them."""
+
+    docs: DataFrame
+    events: DataFrame
+    posts: DataFrame
+    repos: Checked
+
+    def rejects(self) -> DataFrame:
+        """Rejected records of all three inputs as ``source, record, reason``."""
+        return compact_rejects(self.events, "event_lines").unionByName(self.repos.rejects).unionByName(
+            compact_rejects(self.posts, "post_lines"))
+
+
+def materialized_report(inputs: Inputs, settings: Settings = Settings()) -> ReportRun:
+    """The seven tables, reading and parsing each input once.
 
-    Each input is read and parsed once: the checkpoint lines and the post dump are
-    reduced to compact tables (``compact_events``, ``compact_posts``) that are
-    materialised in the checkpoint folder and feed both the scores and the quarantine.
-    The score documents are small and checkpointed once, so the seven writes and the
-    returned table reuse them.  Text tables go to ``<out_dir>/tables`` when no store is
-    given, the quarantine to ``<out_dir>/quarantine``.
+    The checkpoint lines and the post dump are reduced to compact tables
+    (``compact_events``, ``compact_posts``) materialised in the checkpoint folder, so
+    the scores and the quarantine both come from one pass over each input; the score
+    documents are checkpointed too, so every later use reads them back.
     """
     repos = inputs.repos().compact().checkpoint()
     events, posts = run_side_by_side([
@@ -221,11 +232,22 @@ def run_trend_report(spark: SparkSession, inputs: Inputs, out_dir: str,
     ])
     docs = score_documents(scores_from_compact(
         events, posts, repos.rows, inputs.catalog(settings.fix_typos), settings)).checkpoint()
-    rejects = compact_rejects(events, "event_lines").unionByName(repos.rejects).unionByName(
-        compact_rejects(posts, "post_lines"))
+    return ReportRun(docs, events, posts, repos)
+
+
+def run_trend_report(spark: SparkSession, inputs: Inputs, out_dir: str,
+                     store: DocumentStore | None = None,
+                     settings: Settings = Settings()) -> tuple[DataFrame, DataFrame]:
+    """Compute, publish and quarantine in one run; returns ``(documents, written counts)``.
+
+    Each input is read once (``materialized_report``).  The seven table writes and the
+    quarantine write run side by side.  Text tables go to ``<out_dir>/tables`` when no
+    store is given, the quarantine to ``<out_dir>/quarantine``.
+    """
+    run = materialized_report(inputs, settings)
     counts, _ = run_side_by_side([
-        lambda: publish_tables(docs, store=store,
+        lambda: publish_tables(run.docs, store=store,
                                text_folder=None if store else f"{out_dir}/tables"),
-        lambda: rejects.write.mode("errorifexists").parquet(f"{out_dir}/quarantine"),
+        lambda: run.rejects().write.mode("errorifexists").parquet(f"{out_dir}/quarantine"),
     ])
-    return docs, counts
+    return run.docs, counts

@@ -159,7 +159,7 @@ def technology_rank_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarter_over_quarter_change(spark: SparkSession, folder: str) -> DataFrame:
     """Score change from the previous quarter, for all seven tables."""
-    return rep.quarter_over_quarter_change(rp.trend_report(_inputs(spark, folder)))
+    return rep.quarter_over_quarter_change(rp.materialized_report(_inputs(spark, folder)).docs)
 
 
 def rising_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,7 +114,7 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def render_score_line(spark: SparkSession, folder: str) -> DataFrame:
     """Every score of the seven tables as one loose-object-notation text line."""
-    return render_score_lines(rp.trend_report(_inputs(spark, folder)))
+    return render_score_lines(rp.materialized_report(_inputs(spark, folder)).docs)
 
 
 # Column functions
