@@ -36,7 +36,10 @@ def _posts(inputs: Inputs, fix_typos: bool = False, quarters: str = "shifted") -
 
 
 def _language_tables(inputs: Inputs) -> DataFrame:
-    return _activity(inputs).unionByName(_posts(inputs).where(F.col("metric") == "NumPost"))
+    """The five language tables, from one materialised pass over the inputs."""
+    docs = rp.materialized_report(inputs).docs
+    return docs.where(F.col("table").isin(list(sc.LANGUAGE_TABLES))).select(
+        F.col("table").alias("metric"), "time", "language", "score")
 
 
 def trend_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,11 +167,11 @@ def quarter_over_quarter_change(spark: SparkSession, folder: str) -> DataFrame:
 
 def rising_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Ten languages whose combined score gained most from first to last quarter."""
-    return rep.rising_languages(_combined(spark, folder).checkpoint())
+    return rep.rising_languages(_combined(spark, folder))
 
 
 def share_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Linear-trend forecast of each language's combined score for the next quarter."""
-    return rep.share_forecast(_combined(spark, folder).checkpoint())
+    return rep.share_forecast(_combined(spark, folder))
 
 
