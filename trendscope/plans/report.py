@@ -189,7 +189,11 @@ def compact_rejects(compact: DataFrame, source: str) -> DataFrame:
 
 def scores_from_compact(events: DataFrame, posts: DataFrame, repos: DataFrame, catalog: DataFrame,
                         settings: Settings = Settings()) -> DataFrame:
-    """The seven tables from ``compact_events`` and ``compact_posts`` output."""
+    """The seven tables from ``compact_events`` and ``compact_posts`` output.
+
+    Those compact tables are small and already materialised, so the base tables are
+    simply recomputed from them where the combination needs them again.
+    """
     main = repo_main_languages(repos, settings.min_bytes)
     repo_counts = events.where(F.col(REASON).isNull()).select("repo_name", "metric", "time", "n")
     counts = semi_join_catalog(min_support(sum_labelled(label_repo_counts(repo_counts, main)),
