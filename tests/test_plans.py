@@ -30,3 +30,12 @@ def test_events_are_counted_per_repository_before_the_join(spark, tmp):
         .queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [repo_name" in plan[join_at:]
+
+
+def test_catalog_joins_are_broadcast(spark, tmp):
+    inputs = golden_inputs(spark, tmp)
+    df = rp.post_scores(inputs.tagged_posts().rows, inputs.catalog())
+    df.collect()
+    text = plan_text(df)
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text

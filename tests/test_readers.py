@@ -155,3 +155,12 @@ def test_hourly_archive_files_by_range(spark, tmp):
     got = read_hourly_archive(spark, tmp, "2016-03-05-9", "2016-03-05-10").rows
     assert sorted((r["event_id"], r["source_file"]) for r in got.collect()) == [
         ("10", "2016-03-05-10.json.gz"), ("9", "2016-03-05-9.json.gz")]
+
+
+def test_strict_reading_fails_on_a_bad_line(spark):
+    import pytest as _pytest
+    checked = parse_event_lines(lines_df(spark, ["1,2015-01-15T10:00:00Z,o/js,PushEvent", "3,x"]))
+    with _pytest.raises(Exception, match="fewer than four fields"):
+        checked.rows_or_fail().where(F.col("event_type") == "PushEvent").collect()
+    ok = parse_event_lines(lines_df(spark, ["1,2015-01-15T10:00:00Z,o/js,PushEvent"]))
+    assert ok.rows_or_fail().count() == 1
