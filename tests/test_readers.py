@@ -151,6 +151,9 @@ def test_hourly_archive_files_by_range(spark, tmp):
                 '"payload":"{}","public":true}' % (hour, hour))
         with gzip.open(f"{tmp}/2016-03-05-{hour}.json.gz", "wt") as f:
             f.write(line + "\n")
+    # A made-up corrupt file outside the range: it must not be opened at all.
+    with open(f"{tmp}/2016-03-05-12.json.gz", "wb") as f:
+        f.write(b"not gzip data")
     from trendscope.sources.archive import read_hourly_archive
     got = read_hourly_archive(spark, tmp, "2016-03-05-9", "2016-03-05-10").rows
     assert sorted((r["event_id"], r["source_file"]) for r in got.collect()) == [

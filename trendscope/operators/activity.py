@@ -35,7 +35,13 @@ def metric_of(event_type) -> F.Column:
 
 
 def join_event_language(events: DataFrame, main: DataFrame) -> DataFrame:
-    """Each event once per listing of its repository (exact, case-sensitive name)."""
+    """Each event once per listing of its repository (exact, case-sensitive name).
+
+    This row-level join keeps every event, so it cannot pre-aggregate.  When the
+    listings are large enough to need a sort-merge join, adaptive execution's skew
+    handling splits the partition of a very active repository across tasks and
+    repeats its one or two listings for each part.
+    """
     return events.join(main.select("repo_name", "language", "bytes"), "repo_name").select(
         "event_id", "created_at", "repo_name", "event_type", "language", "bytes"
     )
