@@ -85,3 +85,20 @@ def test_results_do_not_depend_on_partitioning(spark, tmp):
     assert len(base) == len(again)
     for x, y in zip(base, again):
         assert x[:4] == y[:4] and math.isclose(x[4], y[4], rel_tol=1e-12)
+
+
+def test_report_run_quarantine_matches_the_readers(spark, data_dir, tmp):
+    from trendscope.sources.tables import Inputs
+    inputs = Inputs.from_folder(spark, f"{data_dir}/sf0.01")
+    docs, counts = rp.run_trend_report(spark, inputs, f"{tmp}/run")
+    written = spark.read.parquet(f"{tmp}/run/quarantine")
+    per_record = {(r["source"], r["record"], r["reason"]): r["occurrences"] for r in written.collect()}
+    expected = {}
+    for r in rp.input_quarantine(inputs).collect():
+        key = (r["source"], r["record"], r["reason"])
+        expected[key] = expected.get(key, 0) + 1
+    assert per_record == expected
+    assert {r["table"]: r["documents"] for r in counts.collect()} == {
+        r["table"]: r["count"] for r in docs.groupBy("table").count().collect()}
+    lines = spark.read.text(f"{tmp}/run/tables/NumPost").count()
+    assert lines == docs.where(F.col("table") == "NumPost").count()

@@ -180,11 +180,15 @@ def compact_posts(posts: Checked, settings: Settings = Settings()) -> DataFrame:
 
 
 def compact_rejects(compact: DataFrame, source: str) -> DataFrame:
-    """The rejected records of a compact table, each occurrence on its own row."""
+    """Rejected records of a compact table: ``source, record, reason, occurrences``.
+
+    A line that repeats (an empty line can repeat a great many times) is one row with
+    its number of occurrences, never re-expanded into one row per copy.
+    """
     return compact.where(F.col(REASON).isNotNull()).select(
         F.lit(source).alias("source"), F.col(RECORD).alias("record"), F.col(REASON).alias("reason"),
-        F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one"),
-    ).drop("_one")
+        F.col("n").alias("occurrences"),
+    )
 
 
 def scores_from_compact(events: DataFrame, posts: DataFrame, repos: DataFrame, catalog: DataFrame,
@@ -216,8 +220,10 @@ class ReportRun:
     repos: Checked
 
     def rejects(self) -> DataFrame:
-        """Rejected records of all three inputs as ``source, record, reason``."""
-        return compact_rejects(self.events, "event_lines").unionByName(self.repos.rejects).unionByName(
+        """Rejected records of all three inputs: ``source, record, reason, occurrences``."""
+        repos = self.repos.rejects.groupBy("source", "record", "reason").agg(
+            F.count(F.lit(1)).alias("occurrences"))
+        return compact_rejects(self.events, "event_lines").unionByName(repos).unionByName(
             compact_rejects(self.posts, "post_lines"))
 
 
@@ -246,7 +252,8 @@ def run_trend_report(spark: SparkSession, inputs: Inputs, out_dir: str,
 
     Each input is read once (``materialized_report``).  The seven table writes and the
     quarantine write run side by side.  Text tables go to ``<out_dir>/tables`` when no
-    store is given, the quarantine to ``<out_dir>/quarantine``.
+    store is given, the quarantine (one row per distinct rejected record, with its
+    number of occurrences) to ``<out_dir>/quarantine``.
     """
     run = materialized_report(inputs, settings)
     counts, _ = run_side_by_side([
