@@ -4,12 +4,13 @@ Two tags are linked when at least ``m`` posts carry both; a link's weight is tha
 number of posts.  Both algorithms iterate DataFrame joins over the edge list.  The
 small per-tag state is checkpointed to the session's checkpoint folder every round:
 that keeps the plan from growing with the number of rounds, and a lost executor costs
-at most one round.
+at most one round.  The convergence test of a round is observed while its checkpoint
+is written, so each round is one Spark job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trendscope.operators.posts import pair_array
@@ -43,14 +44,14 @@ def tag_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
         offers = edges.join(labels.withColumnRenamed("tag", "src"), "src").groupBy(
             F.col("dst").alias("tag")
         ).agg(F.min("label").alias("_offer"))
+        moves = Observation(f"label_moves_{i}")
         updated = labels.join(offers, "tag", "left").select(
             "tag", F.least("label", F.coalesce("_offer", "label")).alias("label"),
             (F.col("_offer") < F.col("label")).alias("_moved"),
-        )
+        ).observe(moves, F.sum(F.col("_moved").cast("long")).alias("moved"))
         updated = updated.checkpoint()
-        moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.select("tag", "label")
-        if moved == 0:
+        if not moves.get["moved"]:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("tag", F.col("label").alias("component"), "size")
@@ -65,26 +66,31 @@ def tag_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     remaining error is then below ``tol * d / (1 - d)``, under 1e-5 by default).  Every
     linked tag has a link, so no rank mass leaks.
     """
-    edges = _directed(links)
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    edges = edges.join(out_w, "src").select(
-        "src", "dst", (F.col("w") / F.col("_W")).alias("p")
+    directed = _directed(links)
+    weights = directed.groupBy("src").agg(F.sum("w").alias("_W"))
+    edges = directed.join(weights, "src").select(
+        "src", "dst", (F.col("w") / F.col("_W")).alias("p"), "_W"
     ).checkpoint()
-    tags = edges.select(F.col("src").alias("tag")).distinct()
-    n = tags.count()
+    out_w = edges.select("src", "_W").distinct()
+    # Without the teleport term the rank of an undirected weighted graph is proportional
+    # to the weighted degree, so the iteration starts there rather than at 1/N.
+    totals = out_w.agg(F.count(F.lit(1)).alias("n"), F.sum("_W").alias("w")).first()
+    n = totals["n"]
     if n == 0:
-        return tags.select("tag", F.lit(0.0).alias("rank"))
+        return out_w.select(F.col("src").alias("tag"), F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
-    ranks = tags.select("tag", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
+    ranks = out_w.select(F.col("src").alias("tag"), (F.col("_W") / F.lit(float(totals["w"]))).alias("rank"))
+    ranks = ranks.checkpoint()
+    for i in range(max_rounds):
         flow = edges.join(ranks.withColumnRenamed("tag", "src"), "src").groupBy(
             F.col("dst").alias("tag")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         updated = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+        changes = Observation(f"rank_change_{i}")
         new = ranks.join(flow, "tag", "left").select(
             "tag", updated.alias("rank"), (F.abs(updated - F.col("rank")) / F.col("rank")).alias("_d"),
-        ).checkpoint()
-        change = new.agg(F.max("_d")).first()[0]
+        ).observe(changes, F.max("_d").alias("change")).checkpoint()
+        change = changes.get["change"]
         ranks = new.select("tag", "rank")
         if change is None or change < tol:
             break
