@@ -97,15 +97,16 @@ def approx_repo_bytes_quantiles(main: DataFrame, accuracy: int = 10_000) -> Data
 def duplicate_repo_report(repos: Checked) -> DataFrame:
     """Repositories listed two or more times, with how their listings differ.
 
-    ``variants`` counts distinct raw language values (null is a value); ``mains`` counts
-    distinct main-language names among the listings that parse.
+    ``variants`` counts distinct raw language values (null is a value), compared by
+    SHA-256 digest so only digests are shuffled; ``mains`` counts distinct main-language
+    names among the listings that parse.
     """
     parsed = repos.parsed
     main = main_language_expr(F.col("languages"))
     return (
         parsed.select(
             "repo_name",
-            F.struct(F.col("_text").alias("v")).alias("_value"),
+            F.struct(F.sha2(F.col("_text"), 256).alias("v")).alias("_value"),
             F.when(F.col(REASON).isNull(), main["name"]).alias("_main"),
         )
         .groupBy("repo_name")
