@@ -117,3 +117,17 @@ def duplicate_repo_report(repos: Checked) -> DataFrame:
         )
         .where(F.col("listings") >= 2)
     )
+
+
+def main_language_changes(main: DataFrame) -> DataFrame:
+    """Listings of repositories whose listings disagree on the main language.
+
+    ``main`` is ``main_language`` output (every usable listing).  Repositories are
+    counted by distinct main language with a partial aggregate; only the disagreeing
+    ones, usually few, are joined back to their listings.
+    """
+    disagree = (
+        main.groupBy("repo_name").agg(F.count_distinct("language").alias("_k"))
+        .where(F.col("_k") > 1).select("repo_name")
+    )
+    return main.join(disagree, "repo_name", "left_semi").select("repo_name", "language", "bytes")

@@ -103,6 +103,11 @@ def duplicate_repo_report(spark: SparkSession, folder: str) -> DataFrame:
     return rq.duplicate_repo_report(_inputs(spark, folder).repos())
 
 
+def main_language_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing of repositories whose listings name different main languages."""
+    return rq.main_language_changes(rq.main_language(_inputs(spark, folder).repos().rows))
+
+
 def approx_repo_bytes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of main-language bytes per language."""
     return rq.approx_repo_bytes_quantiles(_main(_inputs(spark, folder)))
