@@ -81,6 +81,8 @@ def test_compounding_coefficients():
     assert math.isclose(sum(coefs.values()) * 100, 366.76, rel_tol=1e-12)
     assert combine_coefficients([("A", 0.7)]) == [("A", 1.0)]
     assert combine_coefficients([("A", 0.5), ("B", 0.3)]) == [("A", 0.5), ("B", 0.3)]
+    with pytest.raises(ValueError):
+        combine_coefficients([("A", 0.5), ("A", 0.3)])
 
 
 def test_score_line_format(spark):

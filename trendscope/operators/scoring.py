@@ -43,6 +43,8 @@ def combine_coefficients(weights: Sequence[tuple[str, float]],
     weights = [(t, float(w)) for t, w in weights]
     if not weights:
         raise ValueError("at least one (table, weight) pair is needed")
+    if len({t for t, _ in weights}) != len(weights):
+        raise ValueError("each table may appear only once among the weights")
     if weighting == "linear":
         return weights
     if weighting != "compound":
