@@ -83,3 +83,14 @@ def test_replace_quarter_swaps_only_that_quarter(spark, tmp):
     replace_quarter(store, fresh, "20152")
     got = sorted(tuple(r) for r in read_tables(spark, store).collect())
     assert got == [("NumPush", "20151Go", "20151", "Go", 1.0), ("NumPush", "20152Go", "20152", "Go", 100.0)]
+
+
+def test_store_locations(spark, tmp):
+    # A made-up address for the test.
+    mongo = DocumentStore.mongodb("mongodb://example.invalid:27017", "trends")
+    assert mongo._location("NumPush") == {"connection.uri": "mongodb://example.invalid:27017",
+                                          "database": "trends", "collection": "NumPush"}
+    store = DocumentStore.files(f"{tmp}/json", format="json")
+    docs = spark.createDataFrame([("NumPush", "20151Go", "20151", "Go", 100.0)], DOCS)
+    upsert_tables(store, docs)
+    assert [tuple(r) for r in read_tables(spark, store).collect()] == [("NumPush", "20151Go", "20151", "Go", 100.0)]
