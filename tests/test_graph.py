@@ -42,3 +42,13 @@ def test_rank_matches_power_iteration(spark):
     for t in tags:
         assert abs(got[t] - r[idx[t]]) / r[idx[t]] < 1e-4
     assert abs(sum(got.values()) - 1) < 1e-6
+
+
+def test_long_chain_ends_in_one_group(spark):
+    pairs = [(f"t{i:03d}", f"t{i + 1:03d}", 1) for i in range(200)] + [("z1", "z2", 1), ("z1", "z1", 1)]
+    links = spark.createDataFrame(pairs, "tag_a string, tag_b string, w long")
+    got = {r["tag"]: (r["component"], r["size"]) for r in tag_components(links).collect()}
+    assert len(got) == 203
+    assert all(got[f"t{i:03d}"] == ("t000", 201) for i in range(201))
+    assert got["z2"] == ("z1", 2)
+    assert tag_components(links.limit(0)).count() == 0

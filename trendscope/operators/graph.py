@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trendscope.operators.posts import pair_array
+from trendscope.workspace import stored
+
 
 def tag_links(posts: DataFrame, m: int = 20) -> DataFrame:
     """``tag_a, tag_b, w``: pairs of tags (``tag_a < tag_b``) on at least ``m`` posts."""
@@ -31,34 +33,45 @@ def _directed(links: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def tag_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Each linked tag with the smallest tag of its connected group and the group size.
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, component``: every linked node with the smallest node it can reach.
 
-    Minimum-label propagation: every tag starts as its own label and repeatedly takes
-    the smallest label among itself and its neighbours, until no label changes.
+    ``a`` and ``b`` name the two ends of a link; links from a node to itself or to null
+    are ignored.  Each round first ties the larger neighbours of a node to its smallest
+    neighbour, then the smaller ones, until every group is a star around its smallest
+    node.  Rounds grow with the logarithm of a group's width, and the edge list never
+    grows.  Each round is one written table; the rounds stop when it repeats itself.
     """
-    edges = _directed(links).select("src", "dst").checkpoint()
-    labels = edges.select(F.col("src").alias("tag")).distinct().withColumn("label", F.col("tag"))
-    labels = labels.checkpoint()
-    for i in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("tag", "src"), "src").groupBy(
-            F.col("dst").alias("tag")
-        ).agg(F.min("label").alias("_offer"))
-        moves = Observation(f"label_moves_{i}")
-        updated = labels.join(offers, "tag", "left").select(
-            "tag", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_moved"),
-        ).observe(moves, F.sum(F.col("_moved").cast("long")).alias("moved"))
-        updated = updated.checkpoint()
-        labels = updated.select("tag", "label")
-        if not moves.get["moved"]:
+    edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
+    edges = edges.where("node <> low").distinct()
+    seen = None
+    while True:
+        state = Observation()
+        edges = stored(edges.observe(
+            state, F.count(F.lit(1)).alias("edges"), F.bit_xor(F.xxhash64("node", "low")).alias("digest"),
+        ), "components")
+        if state.get == seen or state.get["edges"] == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("tag", F.col("label").alias("component"), "size")
+        seen = state.get
+        near = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
+        smallest = near.groupBy("node").agg(F.least(F.min("low"), "node").alias("root"))
+        large = near.join(smallest, "node").where("low > node").select(F.col("low").alias("node"), "root")
+        roots = large.groupBy("node").agg(F.min("root").alias("low"))
+        edges = large.join(roots, "node").select(
+            F.when(F.col("root") == F.col("low"), F.col("node")).otherwise(F.col("root")).alias("node"), "low",
+        ).where("node <> low").distinct()
+    members = edges.select("node", F.col("low").alias("component"))
+    return members.unionByName(edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
+
+
+def tag_components(links: DataFrame) -> DataFrame:
+    """Each linked tag with the smallest tag of its connected group and the group size."""
+    labels = stored(connected_components(links, "tag_a", "tag_b"), "tag_components")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("tag"), "component", "size")
 
 
-def tag_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_rounds: int = 500) -> DataFrame:
+def tag_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """Weighted PageRank of linked tags; ranks sum to 1.
 
     ``rank(t) = (1 - d) / N + d * sum over neighbours u of rank(u) * w(u, t) / W(u)``,
@@ -81,12 +94,12 @@ def tag_rank(links: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     base = (1.0 - damping) / n
     ranks = out_w.select(F.col("src").alias("tag"), (F.col("_W") / F.lit(float(totals["w"]))).alias("rank"))
     ranks = ranks.checkpoint()
-    for i in range(max_rounds):
+    while True:
         flow = edges.join(ranks.withColumnRenamed("tag", "src"), "src").groupBy(
             F.col("dst").alias("tag")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         updated = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
-        changes = Observation(f"rank_change_{i}")
+        changes = Observation()
         new = ranks.join(flow, "tag", "left").select(
             "tag", updated.alias("rank"), (F.abs(updated - F.col("rank")) / F.col("rank")).alias("_d"),
         ).observe(changes, F.max("_d").alias("change")).checkpoint()

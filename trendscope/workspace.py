@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -27,6 +27,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/trendscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the work root and read back.
+
+    This computes ``df`` once and cuts its lineage: later steps read the shared files,
+    so a lost executor costs only the tasks that it was running.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_side_by_side(actions, max_threads: int = 8) -> list:
     """Run independent Spark actions from a few driver threads and return their results.
 
