@@ -17,7 +17,7 @@ from trendscope.llm.running import running_total
 from trendscope.workspace import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLOTS_PER_ROW = 4096
+SLOTS_PER_ROW = 1024
 
 
 def shuffled_index(index: Column, n: Column, key: Column, seed: int, inverse: bool = False) -> Column:
@@ -105,7 +105,9 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     filled = (filled.withColumn("first_slot", F.coalesce(F.sum("slots").over(before), F.lit(0)))
               .withColumn("all_slots", F.sum("slots").over(Window.partitionBy())).where("slots > 0"))
     runs = filled.withColumn("run", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / F.lit(SLOTS_PER_ROW))))).repartition("number", "run")
+        F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / F.lit(SLOTS_PER_ROW)))))
+    # A few bytes for each run become many slots: keep all tasks, and never take the slots for a small table.
+    runs = runs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "run")
     slot = F.explode(F.sequence(F.col("run") * SLOTS_PER_ROW,
                                 F.least((F.col("run") + 1) * SLOTS_PER_ROW, F.col("slots")) - 1))
     slots = runs.withColumn("slot", slot)
@@ -120,7 +122,7 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     )
     start = F.greatest(F.col("start"), F.col("block") * block)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block + F.col("take"))
-    pieces = parts.join(slots, ["number", "block"]).where(end > start).select(
+    pieces = parts.join(slots.hint("merge"), ["number", "block"]).where(end > start).select(
         "number", "start", F.floor(F.col("position") / F.lit(shard_blocks)).alias("shard"), "position", "pass",
         (start - F.col("start")).alias("first_word"), (end - start).alias("words"),
     )
