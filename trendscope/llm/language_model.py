@@ -59,7 +59,8 @@ class Words:
             start = end
         index = {w: i for i, w in enumerate(dict.fromkeys(tokens))}
         keys = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index))
-        self.words = keys[np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens))]
+        self.at = np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens))
+        self.words, self.order, self.sorted = keys[self.at], np.argsort(keys), np.sort(keys)
         self.ids = [x["id"] for x in row["ids"]]
         self.held_out = np.array([x["held_out"] for x in row["ids"]], bool)
         self.lengths = np.array(lengths, np.int64)
@@ -73,6 +74,11 @@ class Words:
         self.has_two = np.ones(len(self.words), bool)
         self.has_two[self.first] = False
 
+    def counted_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct words, with their number in training texts."""
+        times = np.bincount(self.at, self.trains, len(self.order))
+        return self.sorted, times[self.order].astype(np.uint64)
+
     def counted(self, keys: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct keys among the tokens ``where``, with their number in training texts."""
         found, at = np.unique(keys[where], return_inverse=True)
@@ -86,7 +92,9 @@ class Words:
         return out
 
     def use_words(self, replies: list[bytes], least: float) -> None:
-        self.count = self.looked_up(self.words, np.ones(len(self.words), bool), replies)
+        counts = np.zeros(len(self.order))
+        counts[self.order] = answers_of(replies)
+        self.count = counts[self.at]
         self.n_one = np.concatenate([[0], self.count[:-1]])
         ends = self.count[self.first + self.lengths - 1]
         self.n_one[self.first] = ends
@@ -114,18 +122,9 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
     packs, size = pack_texts(docs.select(names.alias("id"), text), "id", text, PACK_BYTES)
     buckets = size // BUCKET_BYTES + 1
 
-    def ask_words(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        w = Words(row)
-        return w.counted(w.words, np.ones(len(w.words), bool))
-
-    words = ask(packs, ask_words, buckets, totals, "lm_words")
-    known = words.groupBy("bucket").agg(F.max("known").alias("known")).agg(F.sum("known")).first()[0] or 0
-
-    def train_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            yield pa.RecordBatch.from_pydict({"n": pa.array([int(Words(row).trains.sum())], pa.int64())})
-
-    total = packs.mapInArrow(train_tokens, "n long").agg(F.sum("n")).first()[0] or 0
+    words = ask(packs, lambda row: Words(row).counted_words(), buckets, totals, "lm_words")
+    sums = words.groupBy("bucket").agg(F.max("known").alias("known"), F.max("total").alias("total"))
+    known, total = (int(n or 0) for n in sums.agg(F.sum("known"), F.sum("total")).first())
     packs = with_replies(packs, words, "words")
     least, unit = max(2.0, least_share * total), total + 0.5 * (known + 1)
 

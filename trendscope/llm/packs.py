@@ -108,10 +108,11 @@ def question(pack: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> p
 
 def ask(packs: DataFrame, questions: Callable[[dict], tuple[np.ndarray, np.ndarray]], buckets: int,
         answer: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str) -> DataFrame:
-    """Stored table ``pack, bucket, reply, known`` of the answers to each pack's ``(keys, values)``.
+    """Stored table ``pack, bucket, reply, known, total`` of the answers to each pack's ``(keys, values)``.
 
     ``answer`` gets the keys and values that all packs sent to a bucket, in order of pack, and returns
-    a number for each.  ``known`` is how many distinct keys of the bucket have an answer over 0.
+    a number for each.  ``known`` is how many distinct keys of the bucket have an answer over 0,
+    and ``total`` the sum of its values.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("pack", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())])
@@ -124,13 +125,16 @@ def ask(packs: DataFrame, questions: Callable[[dict], tuple[np.ndarray, np.ndarr
         keys = [from_bytes(k) for k in group["keys"]]
         ends = np.cumsum([len(k) for k in keys])
         keys = np.concatenate(keys)
-        answers = answer(keys, np.concatenate([from_bytes(v) for v in group["values"]]))
+        values = np.concatenate([from_bytes(v) for v in group["values"]])
+        answers = answer(keys, values)
         known = len(np.unique(keys[answers > 0]))
-        return pd.DataFrame({"pack": group["pack"], "bucket": group["bucket"], "known": known,
+        return pd.DataFrame({"pack": group["pack"], "bucket": group["bucket"], "known": known, "total": int(values.sum()),
                              "reply": [to_bytes(a) for a in np.split(answers, ends[:-1])]})
 
     asked = packs.mapInArrow(send, QUESTION)
-    return stored(asked.groupBy("bucket").applyInPandas(reply, "pack long, bucket long, known long, reply binary"), name)
+    answered = asked.groupBy("bucket").applyInPandas(
+        reply, "pack long, bucket long, known long, total long, reply binary")
+    return stored(answered, name)
 
 
 def with_replies(packs: DataFrame, replies: DataFrame, name: str) -> DataFrame:
