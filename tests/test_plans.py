@@ -39,12 +39,3 @@ def test_catalog_joins_are_broadcast(spark, tmp):
     text = plan_text(df)
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
-
-
-def test_unsplit_inputs_are_spread_before_parsing(spark):
-    from trendscope.sources.checked import spread_for_parsing
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_for_parsing(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread_for_parsing(many).rdd.getNumPartitions() == cores * 2

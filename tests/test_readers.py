@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from trendscope.sources.archive import (
@@ -167,3 +168,29 @@ def test_strict_reading_fails_on_a_bad_line(spark):
         checked.rows_or_fail().where(F.col("event_type") == "PushEvent").collect()
     ok = parse_event_lines(lines_df(spark, ["1,2015-01-15T10:00:00Z,o/js,PushEvent"]))
     assert ok.rows_or_fail().count() == 1
+
+
+@pytest.mark.parametrize("line,ok", [
+    ('<row Id="1" CreationDate="x" />', True), ("  <row Id='1' Body='a &lt; b > c'/>", True),
+    ('<row Id="1" /><row Id="2" />', False), ('<row Id="1" /> junk', False), ('<crow Id="1" />', False),
+    ('<row Id="1"', False), ('<row Id="1"></row>x', False),
+])
+def test_post_line_is_one_row_element(spark, line, ok):
+    from trendscope.sources.posts import parse_post_lines
+    checked = parse_post_lines(spark.createDataFrame([(line,)], "line string"))
+    assert (checked.rows.count(), checked.rejects.count()) == (int(ok), int(not ok))
+
+
+def test_post_values_keep_their_spaces(spark):
+    from trendscope.sources.posts import parse_post_lines
+    line = '<row Id="1" CreationDate=" 2016-01-01T00:00:00.000 " Tags=" &lt;a&gt;" />'
+    row = parse_post_lines(spark.createDataFrame([(line,)], "line string")).rows.first()
+    assert (row["created_at"], row["tags"]) == (" 2016-01-01T00:00:00.000 ", " <a>")
+
+
+@pytest.mark.parametrize("text,ok", [("[]", True), (" [] ", True), ("[] x", False), ("[], []", False), ("", False),
+                                     ('{"name": "C", "bytes": "1"}', True), ('{"name": "C", "bytes": "1"} {}', False)])
+def test_language_value_is_one_json_value(spark, text, ok):
+    from trendscope.sources.repos import parse_repo_languages
+    checked = parse_repo_languages(spark.createDataFrame([("a/b", text)], "repo_name string, language string"))
+    assert (checked.rows.count(), checked.rejects.count()) == (int(ok), int(not ok))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trendscope.functions.periods import calendar_post_quarter_key, post_quarter_key
 from trendscope.functions.tags import parse_tags, split_tags
-from trendscope.sources.catalog import catalog_lists
 
 QUARTER_RULES = {"shifted": post_quarter_key, "calendar": calendar_post_quarter_key}
 
@@ -90,60 +89,37 @@ def tag_cooccurrence(posts: DataFrame) -> DataFrame:
     )
 
 
-def _literal_array(values) -> F.Column:
-    return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
-
-
 def language_tech_affinity(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each catalog language with posts and each technology: share of its posts with both.
 
-    The catalog (a few dozen rows, size-checked) becomes literal arrays; each post keeps
-    its catalog languages and technologies, the posts are exploded by language and the
-    technology counts are one conditional sum per technology in a single aggregate.
+    Each post meets the catalog by tag, once for its languages and then for its technologies, so a
+    catalog of any size works.  Pairs that never meet have a row with 0.
     """
-    lists = catalog_lists(catalog)
-    langs = lists.get("language", [])
-    techs = lists.get("technology", [])
-    lang_names = F.create_map(*[F.lit(x) for pair in langs for x in pair]) if langs else None
-    staged = posts.select(
-        F.array_intersect(F.col("tags"), _literal_array([t for t, _ in langs])).alias("_langs"),
-        F.array_intersect(F.col("tags"), _literal_array([t for t, _ in techs])).alias("_techs"),
-    ).select(F.explode("_langs").alias("_lang"), "_techs")
-    aggs = [F.count(F.lit(1)).alias("posts")] + [
-        F.sum(F.array_contains("_techs", tag).cast("long")).alias(f"_t{i}")
-        for i, (tag, _) in enumerate(techs)
-    ]
-    per_lang = staged.groupBy("_lang").agg(*aggs)
-    if not techs:
-        return per_lang.select(
-            F.lit(None).cast("string").alias("language"), F.lit(None).cast("string").alias("technology"),
-            F.col("posts"), F.lit(0).cast("long").alias("both"), F.lit(0.0).alias("affinity"),
-        ).where(F.lit(False))
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("technology"), F.col(f"_t{i}").alias("both"))
-        for i, (_, name) in enumerate(techs)
-    ]))
-    return per_lang.select(
-        lang_names[F.col("_lang")].alias("language"), "posts", stacked.alias("_s")
-    ).select(
-        "language",
-        F.col("_s.technology").alias("technology"),
-        "posts",
-        F.col("_s.both").alias("both"),
-        (F.lit(100.0) * F.col("_s.both") / F.col("posts")).alias("affinity"),
-    )
+    languages = catalog.where("kind = 'language'").select("tag", F.col("name").alias("language"))
+    technologies = catalog.where("kind = 'technology'").select("tag", F.col("name").alias("technology"))
+    with_language = posts.select("tags", F.explode("tags").alias("tag")).join(languages, "tag")
+    both = (with_language.select("language", F.explode("tags").alias("tag")).join(technologies, "tag")
+            .groupBy("language", "technology").agg(F.count(F.lit(1)).alias("both")))
+    per_language = with_language.groupBy("language").agg(F.count(F.lit(1)).alias("posts"))
+    return per_language.crossJoin(technologies.select("technology")).join(both, ["language", "technology"], "left").select(
+        "language", "technology", "posts", F.coalesce("both", F.lit(0)).cast("long").alias("both"),
+        (F.lit(100.0) * F.coalesce("both", F.lit(0)) / F.col("posts")).alias("affinity"))
 
 
 def tagged_post_volume(posts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Posts per quarter, and how many carry a catalog language or technology tag."""
-    lists = catalog_lists(catalog)
-    langs = _literal_array([t for t, _ in lists.get("language", [])])
-    techs = _literal_array([t for t, _ in lists.get("technology", [])])
-    return posts.groupBy("time").agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.sum(F.coalesce(F.arrays_overlap("tags", langs), F.lit(False)).cast("long")).alias("with_language"),
-        F.sum(F.coalesce(F.arrays_overlap("tags", techs), F.lit(False)).cast("long")).alias("with_technology"),
-    )
+    """Posts per quarter, and how many carry a catalog language or technology tag.
+
+    Posts with the same tags are counted first; each set of tags then meets the catalog once.
+    """
+    sets = tag_set_counts(posts)
+    found = sets.select("*", F.explode_outer("tags").alias("tag")).join(catalog.select("tag", "kind"), "tag", "left")
+
+    def any_of(kind: str):
+        return F.max(F.when(F.col("kind") == kind, F.col("n")).otherwise(F.lit(0))).alias(kind)
+
+    found = found.groupBy("time", "tags", "n").agg(any_of("language"), any_of("technology"))
+    return found.groupBy("time").agg(F.sum("n").alias("posts"), F.sum("language").alias("with_language"),
+                                     F.sum("technology").alias("with_technology"))
 
 
 def tag_case_variants(tagged: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ Defaults reproduce the published tables; variants change one rule each.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from trendscope.workspace import fresh_dir
 
 SCORE_COLUMNS = ("metric", "time", "language", "score")
 
+log = logging.getLogger(__name__)
+
 
 def _inputs(spark: SparkSession, folder: str, with_archive: bool = False) -> Inputs:
     return Inputs.from_folder(spark, folder, with_archive)
@@ -47,7 +51,9 @@ def trend_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Output goes to a fresh folder under the session's checkpoint folder.
     """
-    docs, _ = rp.run_trend_report(spark, _inputs(spark, folder), fresh_dir(spark, "trend_report"))
+    docs, written = rp.run_trend_report(spark, _inputs(spark, folder), fresh_dir(spark, "trend_report"))
+    for r in written.collect():  # one row for each table
+        log.info("table %s: %d documents", r["table"], r["documents"])
     return docs
 
 
@@ -110,7 +116,9 @@ def raw_events(inputs: Inputs):
 def raw_archive_activity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Activity scores straight from the raw archive instead of the cleaned checkpoint."""
     inputs = _inputs(spark, folder, with_archive=True)
-    _, checked = raw_events(inputs)
+    cleaned, checked = raw_events(inputs)
+    cleaned.rejects.unionByName(checked.rejects).write.parquet(
+        f"{fresh_dir(spark, 'raw_archive_activity_scores')}/quarantine")
     return _activity(inputs, events=checked.rows)
 
 

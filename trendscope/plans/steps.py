@@ -19,6 +19,7 @@ from trendscope.plans import report as rp
 from trendscope.plans.scores import raw_events
 from trendscope.sinks.text import render_score_lines
 from trendscope.sources import archive as ar
+from trendscope.sources.checked import Checked
 from trendscope.sources.tables import Inputs, read_table
 from trendscope.workspace import fresh_dir
 
@@ -45,6 +46,12 @@ def _scored_posts(inputs: Inputs) -> DataFrame:
 
 # Readers
 
+def _usable(spark: SparkSession, checked: Checked, name: str) -> DataFrame:
+    """The usable records; the others are written to a quarantine folder with their reasons."""
+    checked.rejects.write.parquet(f"{fresh_dir(spark, name)}/quarantine")
+    return checked.rows
+
+
 def scan_hourly_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive rows of the whole span of hourly files, selected by file name."""
     return ar.select_archive_hours(_archive(spark, folder)).select(*ar.ARCHIVE_COLUMNS)
@@ -52,17 +59,17 @@ def scan_hourly_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_cleaned_events(spark: SparkSession, folder: str) -> DataFrame:
     """Usable lines of the cleaned event checkpoint, split into four fields."""
-    return _inputs(spark, folder).events().rows
+    return _usable(spark, _inputs(spark, folder).events(), "scan_cleaned_events")
 
 
 def scan_repo_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Usable repository listings with their parsed language lists."""
-    return _inputs(spark, folder).repos().rows
+    return _usable(spark, _inputs(spark, folder).repos(), "scan_repo_languages")
 
 
 def scan_posts_xml(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed rows of the post dump: id, creation date and raw tag string."""
-    return _inputs(spark, folder).posts().rows
+    return _usable(spark, _inputs(spark, folder).posts(), "scan_posts_xml")
 
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:

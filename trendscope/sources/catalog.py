@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 # corrected tag.
 TAG_CORRECTIONS = (("CoffeeScript", "coffeeccript", "coffeescript"),)
 
-# A catalog is a parameter table of a few dozen rows; callers that turn it into literal
-# lists refuse catalogs beyond this size.
-MAX_CATALOG_ROWS = 10_000
-
 
 def fix_catalog(catalog: DataFrame, fix_typos: bool = False) -> DataFrame:
     """The catalog as given, or with the misspelt tags corrected."""
@@ -35,18 +31,3 @@ def fix_catalog(catalog: DataFrame, fix_typos: bool = False) -> DataFrame:
 def read_catalog(spark: SparkSession, path: str, fix_typos: bool = False) -> DataFrame:
     """Read a catalog table (parquet) with columns ``tag, kind, name``."""
     return fix_catalog(spark.read.parquet(path), fix_typos)
-
-
-def catalog_lists(catalog: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    """``{kind: [(tag, name), ...]}`` of a catalog, for use as literal lists.
-
-    The catalog is a small parameter table; it is counted first and refused when it
-    exceeds ``MAX_CATALOG_ROWS``.
-    """
-    n = catalog.count()
-    if n > MAX_CATALOG_ROWS:
-        raise ValueError(f"catalog has {n} rows; at most {MAX_CATALOG_ROWS} are supported")
-    out: dict[str, list[tuple[str, str]]] = {}
-    for r in catalog.select("kind", "tag", "name").orderBy("kind", "tag").collect():
-        out.setdefault(r["kind"], []).append((r["tag"], r["name"]))
-    return out

@@ -30,23 +30,6 @@ def evaluate_once(df: DataFrame, *cols) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread records over all cores before a CPU-heavy parse when they arrive in fewer splits.
-
-    A single large dump, or a file compressed with a codec that cannot be split, is read
-    by one task; parsing XML or JSON there would leave the rest of the cluster idle.
-    Inputs that already have enough splits (and streams) are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if splits >= cores else df.repartition(cores)
-
-
 @dataclass(frozen=True)
 class Checked:
     """Parsed records of one source; ``_reason`` is null for usable records."""

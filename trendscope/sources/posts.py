@@ -15,22 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscope.functions.periods import post_time_ok
-from trendscope.sources.checked import REASON, RECORD, Checked, spread_for_parsing
+from trendscope.sources.checked import REASON, RECORD, Checked
 
 POST_COLUMNS = ("post_id", "created_at", "tags")
+# One self-closing row element and nothing else; values may hold anything but quotes and "<".
+_ONE_ROW = r"""^\s*<row(\s+[\w:.-]+\s*=\s*("[^"<]*"|'[^'<]*'))*\s*/>\s*$"""
 _ROW_SCHEMA = "_Id BIGINT, _CreationDate STRING, _Tags STRING, _corrupt_record STRING"
 
 
 def _parse(lines: DataFrame, column: str) -> DataFrame:
     line = F.col(column)
-    rows = spread_for_parsing(lines.where(line.contains("row")))
+    rows = lines.where(line.contains("row"))
     # inline(array(...)) evaluates the XML parse once per line: later filters on the
     # parsed fields cannot be pushed beneath the generator and re-run the parser.
     parsed = rows.select(
         line.alias(RECORD),
-        F.inline(F.array(F.from_xml(line, _ROW_SCHEMA, {"mode": "PERMISSIVE"}))),
+        F.inline(F.array(F.from_xml(line, _ROW_SCHEMA, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}))),
     )
-    broken = F.col("_corrupt_record").isNotNull() | F.col("_Id").isNull()
+    broken = F.col("_corrupt_record").isNotNull() | F.col("_Id").isNull() | ~F.col(RECORD).rlike(_ONE_ROW)
     return parsed.select(
         F.col("_Id").alias("post_id"),
         F.col("_CreationDate").alias("created_at"),

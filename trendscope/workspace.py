@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder; fail if the session names none."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """``spark.trendscope.output`` or else the session's checkpoint folder; fail if neither is set."""
+    root = spark.conf.get("spark.trendscope.output", None) or spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for their outputs"
@@ -27,6 +27,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/trendscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any storage that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the work root and read back.
 
