@@ -1,3 +1,8 @@
+import glob
+import os
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -85,6 +90,49 @@ def test_replace_quarter_swaps_only_that_quarter(spark, tmp):
     assert got == [("NumPush", "20151Go", "20151", "Go", 1.0), ("NumPush", "20152Go", "20152", "Go", 100.0)]
 
 
+def files_of(folder):
+    return {(p, os.stat(p).st_mtime_ns) for p in glob.glob(f"{folder}/*.parquet")}
+
+
+def test_updates_leave_files_of_other_quarters(spark, tmp):
+    store = DocumentStore.files(f"{tmp}/store")
+    stored = [("NumPush", f"{q}Go", q, "Go", 1.0) for q in ("20151", "20152", "20153")]
+    store.write(spark.createDataFrame(stored, DOCS), "NumPush")
+    before = {q: files_of(f"{tmp}/store/NumPush/time={q}") for q in ("20151", "20152", "20153")}
+    store.upsert(spark.createDataFrame([("NumPush", "20152Go", "20152", "Go", 2.0)], DOCS), "NumPush")
+    store.replace_period(spark.createDataFrame([], DOCS), "NumPush", "20153")
+    after = {q: files_of(f"{tmp}/store/NumPush/time={q}") for q in before}
+    assert before["20151"] and after["20151"] == before["20151"]
+    assert after["20152"] != before["20152"] and after["20153"] != before["20153"]
+    got = sorted(tuple(r) for r in store.read(spark, "NumPush").collect())
+    assert got == [("20151Go", "20151", "Go", 1.0), ("20152Go", "20152", "Go", 2.0)]
+
+
+def test_store_address_stays_out_of_the_event_log(tmp):
+    # A made-up address with a made-up password; the "noop" format takes the place of the connector.
+    script = """
+from pyspark.sql import SparkSession
+from trendscope.plans.writing import configured_store
+from trendscope.sinks.documents import DocumentStore
+spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+store = configured_store(spark)
+assert store.options["connection.uri"].endswith("@example.invalid")
+docs = spark.createDataFrame([("20151Go", "20151", "Go", 1.0)], "_id string, time string, language string, score double")
+DocumentStore("noop", store.options).write(docs, "NumPush")
+spark.stop()
+"""
+    settings = {"spark.master": "local[1]", "spark.ui.enabled": "false", "spark.eventLog.enabled": "true",
+                "spark.eventLog.dir": tmp, "spark.eventLog.compress": "false",
+                "spark.trendscope.store.secret.uri": "mongodb://user:hunter2pass@example.invalid"}
+    args = " ".join(f"--conf {k}={v}" for k, v in settings.items())
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYSPARK_SUBMIT_ARGS": f"{args} pyspark-shell", "PYTHONPATH": root}
+    subprocess.run([sys.executable, "-c", script], env=env, check=True, timeout=120)
+    log = "".join(open(p).read() for p in glob.glob(f"{tmp}/**/*", recursive=True) if os.path.isfile(p))
+    assert "SparkListenerSQLExecutionStart" in log
+    assert "hunter2pass" not in log
+
+
 def test_store_locations(spark, tmp):
     # A made-up address for the test.
     mongo = DocumentStore.mongodb("mongodb://example.invalid:27017", "trends")

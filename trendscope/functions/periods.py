@@ -91,10 +91,34 @@ def previous_quarter_key(c: Column | str) -> Column:
     )
 
 
+def next_quarter_key(c: Column | str) -> Column:
+    """The quarter after ``yyyyQ``: ``yyyy(Q+1)``, or ``(yyyy+1)1`` after quarter 4."""
+    c = _col(c)
+    year = F.substring(c, 1, 4).cast("int") + (F.substring(c, 5, 1) == "4").cast("int")
+    return F.concat(F.lpad(year.cast("string"), 4, "0"), (F.substring(c, 5, 1).cast("int") % 4 + 1).cast("string"))
+
+
+def post_millis(c: Column | str) -> Column:
+    """Milliseconds since 1970 of a post date, taken as UTC; null if unreadable."""
+    ts = F.try_to_timestamp(F.concat(_col(c), F.lit("Z")), F.lit(POST_TIME_FORMAT + "XXX"))
+    return F.when(post_time_ok(c), F.unix_millis(ts))
+
+
+def event_seconds(c: Column | str) -> Column:
+    """Seconds since 1970-01-01 UTC of a zoned time (``Z`` or ``+hh:mm``); null if unreadable."""
+    return F.unix_seconds(F.try_to_timestamp(_col(c), F.lit(ZONED_TIME_FORMAT)))
+
+
+def utc_text(seconds: Column | str) -> Column:
+    """``yyyy-MM-ddTHH:mm:ssZ`` of seconds since 1970-01-01 UTC, whatever the session's time zone."""
+    zero = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    time = zero + F.make_dt_interval(secs=_col(seconds).cast("decimal(18,6)"))
+    return F.concat(F.replace(time.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def event_hour_epoch(c: Column | str) -> Column:
     """Hours since 1970-01-01 UTC of a zoned time (``Z`` or ``+hh:mm``); null if unreadable."""
-    ts = F.try_to_timestamp(_col(c), F.lit(ZONED_TIME_FORMAT))
-    return F.floor(F.unix_seconds(ts) / 3600)
+    return F.floor(event_seconds(c) / 3600)
 
 
 def file_hour_epoch(c: Column | str) -> Column:

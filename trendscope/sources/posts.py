@@ -18,9 +18,13 @@ from trendscope.functions.periods import post_time_ok
 from trendscope.sources.checked import REASON, RECORD, Checked
 
 POST_COLUMNS = ("post_id", "created_at", "tags")
+THREAD_COLUMNS = ("post_id", "post_type", "parent_id", "created_at", "tags")
+#: Values of ``PostTypeId``.
+QUESTION, ANSWER = 1, 2
 # One self-closing row element and nothing else; values may hold anything but quotes and "<".
 _ONE_ROW = r"""^\s*<row(\s+[\w:.-]+\s*=\s*("[^"<]*"|'[^'<]*'))*\s*/>\s*$"""
-_ROW_SCHEMA = "_Id BIGINT, _CreationDate STRING, _Tags STRING, _corrupt_record STRING"
+_ROW_SCHEMA = ("_Id BIGINT, _PostTypeId STRING, _ParentId STRING, _CreationDate STRING, _Tags STRING, "
+               "_corrupt_record STRING")
 
 
 def _parse(lines: DataFrame, column: str) -> DataFrame:
@@ -35,6 +39,8 @@ def _parse(lines: DataFrame, column: str) -> DataFrame:
     broken = F.col("_corrupt_record").isNotNull() | F.col("_Id").isNull() | ~F.col(RECORD).rlike(_ONE_ROW)
     return parsed.select(
         F.col("_Id").alias("post_id"),
+        F.col("_PostTypeId").try_cast("int").alias("post_type"),
+        F.col("_ParentId").try_cast("bigint").alias("parent_id"),
         F.col("_CreationDate").alias("created_at"),
         F.col("_Tags").alias("tags"),
         RECORD,
@@ -42,14 +48,17 @@ def _parse(lines: DataFrame, column: str) -> DataFrame:
     )
 
 
-def parse_post_lines(lines: DataFrame, column: str = "line") -> Checked:
-    """Well-formed rows of the dump; broken lines are the rejects."""
+def parse_post_lines(lines: DataFrame, column: str = "line", columns: tuple[str, ...] = POST_COLUMNS) -> Checked:
+    """Well-formed rows of the dump; broken lines are the rejects.
+
+    With ``THREAD_COLUMNS`` the rows also say what kind of post each is and which question it answers.
+    """
     staged = _parse(lines, column)
     parsed = staged.select(
-        *POST_COLUMNS, RECORD,
+        *columns, RECORD,
         F.when(F.col("_broken"), F.lit("not a well-formed row element")).alias(REASON),
     )
-    return Checked(parsed, "post_lines", POST_COLUMNS)
+    return Checked(parsed, "post_lines", columns)
 
 
 def parse_tagged_posts(lines: DataFrame, column: str = "line") -> Checked:

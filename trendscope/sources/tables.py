@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendscope.sources.catalog import fix_catalog
 from trendscope.sources.checked import Checked
 from trendscope.sources.event_lines import parse_event_lines
-from trendscope.sources.posts import parse_post_lines, parse_tagged_posts
+from trendscope.sources.posts import THREAD_COLUMNS, parse_post_lines, parse_tagged_posts
 from trendscope.sources.repos import parse_repo_languages
 
 
@@ -75,6 +75,9 @@ class Inputs:
     def posts(self) -> Checked:
         return parse_post_lines(self.post_lines)
 
+    def threads(self) -> Checked:
+        return parse_post_lines(self.post_lines, columns=THREAD_COLUMNS)
+
     def tagged_posts(self) -> Checked:
         return parse_tagged_posts(self.post_lines)
 
