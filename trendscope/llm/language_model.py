@@ -46,25 +46,38 @@ def follow(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def tokens_of(texts: list[bytes]) -> tuple[list[int], bytes]:
+    """Number of tokens up to the end of each text; keys of the distinct tokens in order, then each token's place there.
+
+    Texts are split and hashed here once; all later passes read numbers.
+    """
+    tokens, ends = [], []
+    for text in texts:
+        tokens += text.lower().split()
+        tokens.append(END)
+        ends.append(len(tokens))
+    index = {w: i for i, w in enumerate(dict.fromkeys(tokens))}
+    keys = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index))
+    order = np.argsort(keys)
+    place = np.empty(len(keys), np.uint32)
+    place[order] = np.arange(len(keys), dtype=np.uint32)
+    at = place[np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens))]
+    return ends, keys[order].astype("<u8").tobytes() + at.astype("<u4").tobytes()
+
+
 class Words:
     """The tokens of a pack, and what is known of their counts so far."""
 
     def __init__(self, row: dict):
-        body, tokens, lengths, start = body_of(row).lower(), [], [], 0
-        for end in row["ends"]:
-            words = body[start:end].split()
-            tokens += words
-            tokens.append(END)
-            lengths.append(len(words) + 1)
-            start = end
-        index = {w: i for i, w in enumerate(dict.fromkeys(tokens))}
-        keys = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index))
-        self.at = np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens))
-        self.words, self.order, self.sorted = keys[self.at], np.argsort(keys), np.sort(keys)
+        body, ends = body_of(row), np.array(row["ends"], np.int64)
+        kinds = (len(body) - 4 * int(ends[-1])) // 8
+        self.keys = np.frombuffer(body, "<u8", kinds)
+        self.at = np.frombuffer(body, "<u4", offset=8 * kinds)
+        self.words = self.keys[self.at]
         self.ids = [x["id"] for x in row["ids"]]
         self.held_out = np.array([x["held_out"] for x in row["ids"]], bool)
-        self.lengths = np.array(lengths, np.int64)
-        self.first = np.cumsum(self.lengths) - self.lengths
+        self.lengths = np.diff(ends, prepend=0)
+        self.first = ends - self.lengths
         self.trains = np.repeat(~self.held_out, self.lengths)
         # Contexts of one and two words; the word before the first is END, before that there is none.
         end = np.uint64(xxhash.xxh64_intdigest(END))
@@ -76,8 +89,7 @@ class Words:
 
     def counted_words(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct words, with their number in training texts."""
-        times = np.bincount(self.at, self.trains, len(self.order))
-        return self.sorted, times[self.order].astype(np.uint64)
+        return self.keys, np.bincount(self.at, self.trains, len(self.keys)).astype(np.uint64)
 
     def counted(self, keys: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct keys among the tokens ``where``, with their number in training texts."""
@@ -92,9 +104,7 @@ class Words:
         return out
 
     def use_words(self, replies: list[bytes], least: float) -> None:
-        counts = np.zeros(len(self.order))
-        counts[self.order] = answers_of(replies)
-        self.count = counts[self.at]
+        self.count = answers_of(replies).astype(np.float64)[self.at]
         self.n_one = np.concatenate([[0], self.count[:-1]])
         ends = self.count[self.first + self.lengths - 1]
         self.n_one[self.first] = ends
@@ -119,7 +129,7 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
     ``n_known`` counts tokens that occur in training texts.  Null texts are empty.
     """
     names = F.struct(F.col(id).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    packs, size = pack_texts(docs.select(names.alias("id"), text), "id", text, PACK_BYTES)
+    packs, size = pack_texts(docs.select(names.alias("id"), text), "id", text, PACK_BYTES, tokens_of)
     buckets = size // BUCKET_BYTES + 1
 
     words = ask(packs, lambda row: Words(row).counted_words(), buckets, totals, "lm_words")

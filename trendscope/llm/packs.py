@@ -39,11 +39,17 @@ def bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return out
 
 
-def pack_texts(docs: DataFrame, id: str, text: str, pack_bytes: int) -> tuple[DataFrame, int]:
+def joined(texts: list[bytes]) -> tuple[list[int], bytes]:
+    """Places where the texts end when laid end to end, and the whole."""
+    return np.cumsum([len(t) for t in texts]).tolist(), b"".join(texts)
+
+
+def pack_texts(docs: DataFrame, id: str, text: str, pack_bytes: int,
+               encode: Callable[[list[bytes]], tuple[list[int], bytes]] = joined) -> tuple[DataFrame, int]:
     """Stored table ``pack, ids, ends, body, bytes`` and the UTF-8 bytes of all texts.
 
-    Each row has texts of about ``pack_bytes`` bytes; a longer text has a row of its own.  ``ends``
-    are the places where the texts end in ``body``, which is compressed.
+    Each row has texts of about ``pack_bytes`` bytes; a longer text has a row of its own.  ``encode``
+    turns the texts of a row into ``ends`` and ``body``, which has ``bytes`` bytes and is stored compressed.
     """
     total = int(docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0)
     rows = docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
@@ -56,10 +62,9 @@ def pack_texts(docs: DataFrame, id: str, text: str, pack_bytes: int) -> tuple[Da
         ids, texts, size = [], [], 0
 
         def row() -> pa.RecordBatch:
-            body = zstandard.ZstdCompressor().compress(b"".join(texts))
-            ends = np.cumsum([len(t) for t in texts])
-            return pa.RecordBatch.from_arrays(
-                [pa.array([x], type=t) for x, t in zip((number, ids, ends, body, size), arrow.types)], schema=arrow)
+            ends, body = encode(texts)
+            values = number, ids, ends, zstandard.ZstdCompressor().compress(body), len(body)
+            return pa.RecordBatch.from_arrays([pa.array([x], type=t) for x, t in zip(values, arrow.types)], schema=arrow)
 
         for batch in batches:
             for one, value in zip(batch.column(0).to_pylist(), batch.column(1)):
