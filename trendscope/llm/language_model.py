@@ -10,10 +10,9 @@ longest state that the text before it ends in, smoothed by absolute discounting:
 where ``kinds(c)`` is the number of different words after ``c``.  The root is the share of the
 word with half a count added, with one more entry for all unknown words.
 
-The counts of words and of contexts with their next words cover all training texts and stay
-distributed: packs of texts look up the counts that they need (see ``packs``).  Only the
-states themselves are sent to every task.  A state holds at least ``least_share`` of all
-training tokens, so each of the two lengths has at most ``1 / least_share`` states.
+The counts of words, of contexts with their next words, and the states cover all training texts
+and stay distributed: packs of texts look up what they need (see ``packs``).  Nothing of the
+model passes through one machine, so the tree grows with the corpus.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -29,14 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from trendscope.llm.packs import answers_of, ask, body_of, pack_texts, rows_of, totals, with_replies
-from trendscope.workspace import stored
 
 DISCOUNT = 0.75
 PACK_BYTES = 2 << 20
 BUCKET_BYTES = 4 << 20
 #: The token that ends a text, and stands before its first word.
 END = b""
-STATS = "context long, depth int, kinds double, single double, gain double, n double"
+#: Sums of fractions travel as whole numbers of this part of one.
+UNIT = 2.0 ** -20
 
 
 def follow(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -118,15 +116,59 @@ class Words:
     def use_triples(self, replies: list[bytes]) -> None:
         self.triples = self.looked_up(follow(self.two, self.words), self.in_two, replies)
 
+    def use_states(self, replies: list[bytes]) -> None:
+        """Number of different words after the state of each length that a token follows; 0 without one."""
+        kinds = (answers_of(replies) * UNIT)[self.contexts()[1]]
+        self.kinds_one, self.kinds_two = np.zeros(len(self.words)), np.zeros(len(self.words))
+        self.kinds_one[self.in_one], self.kinds_two[self.in_two] = np.split(kinds, [self.in_one.sum()])
+
+    def contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct frequent contexts; the place there of each token's one word, then of each token's two."""
+        return np.unique(self.of_both(self.one, self.two), return_inverse=True)
+
+    def of_both(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Values of the tokens after a frequent word, then of those after a frequent pair."""
+        return np.concatenate([one[self.in_one], two[self.in_two]])
+
+    def evidence(self, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct frequent contexts, with three sums over the training tokens after each.
+
+        They are the different next words (each pair adds 1 in all), those seen once, and the gain in log
+        probability over the shorter context.  Each token is judged as if it had not been counted.
+        What a word seen once gains also depends on the first sum, which :func:`states` adds.
+        """
+        found, at = self.contexts()
+        trains = self.of_both(self.trains, self.trains)
+        n, times = self.of_both(self.n_one, self.n_two)[trains], self.of_both(self.pairs, self.triples)[trains]
+        after_one = np.maximum(self.pairs / np.maximum(self.n_one, 1), root)
+        shorter = self.of_both(root, after_one)[trains]
+        gain = np.log(np.where(times > 1, np.maximum(times - 1 - DISCOUNT, 1e-9) / shorter, DISCOUNT) / n)
+        sums = [np.bincount(at[trains], x, len(found)) for x in (1 / times, times == 1, gain)]
+        return found, np.rint(np.stack(sums, 1) / UNIT).astype(np.int64).view(np.uint64)
+
+
+def states(contexts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Answer each context with the number of different words after it, or 0 if it is not worth a state."""
+    _, place = np.unique(contexts, return_inverse=True)
+    sums = np.zeros((place.max() + 1, 3), np.int64)
+    np.add.at(sums, place, evidence.view(np.int64).reshape(-1, 3))
+    kinds, single, gain = sums.T * UNIT
+    worth = (kinds > 0) & (gain + single * np.log(np.maximum(kinds, UNIT)) > 0)
+    return np.where(worth, sums[:, 0], 0).astype(np.uint64)[place]
+
 
 def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", held_out: str = "held_out",
-                       least_share: float = 2e-5) -> DataFrame:
+                       frequent: float = 0.1) -> DataFrame:
     """``id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     The model learns from the rows whose boolean column ``held_out`` is not true and scores all
     rows.  Texts are lower-cased (A-Z) and split at white space; the end of a text is a token.  Scores are
     log10 probabilities of the whole text; ``base_score`` is that of the root alone.
     ``n_known`` counts tokens that occur in training texts.  Null texts are empty.
+
+    A context can be a state if training texts have it at least twice and ``frequent`` times the
+    square root of their tokens.  The number of states thus grows with the corpus, much as
+    its vocabulary does.
     """
     names = F.struct(F.col(id).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     packs, size = pack_texts(docs.select(names.alias("id"), text), "id", text, PACK_BYTES, tokens_of)
@@ -136,7 +178,7 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
     sums = words.groupBy("bucket").agg(F.max("known").alias("known"), F.max("total").alias("total"))
     known, total = (int(n or 0) for n in sums.agg(F.sum("known"), F.sum("total")).first())
     packs = with_replies(packs, words, "words")
-    least, unit = max(2.0, least_share * total), total + 0.5 * (known + 1)
+    least, unit = max(2.0, frequent * total ** 0.5), total + 0.5 * (known + 1)
 
     def ask_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
         w = Words(row)
@@ -160,37 +202,11 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
         w.use_triples(row["triples"])
         return w
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the training tokens after each context; every pair adds 1 to ``kinds`` in all."""
-        for row in rows_of(batches):
-            w = ready(row)
-            root = (w.count + 0.5) / unit
-            after_one = np.maximum(w.pairs / np.maximum(w.n_one, 1), root)
-            parts = []
-            for depth, context, has, n, times, shorter in ((1, w.one, w.in_one, w.n_one, w.pairs, root),
-                                                           (2, w.two, w.in_two, w.n_two, w.triples, after_one)):
-                has = has & w.trains
-                found, at = np.unique(context[has], return_inverse=True)
-                n, times, shorter = n[has], times[has], shorter[has]
-                others = np.maximum(times - 1 - DISCOUNT, 1e-9) / n  # as if this token had not been counted
-                gain = np.where(times > 1, np.log(others / shorter), 0)
-                of = lambda x: np.bincount(at, x, len(found))
-                parts.append(pd.DataFrame({"context": found.view(np.int64), "depth": depth, "kinds": of(1 / times),
-                                           "single": of(times == 1), "gain": of(gain), "n": of(n) / of(n > 0)}))
-            yield pa.RecordBatch.from_pandas(pd.concat(parts), preserve_index=False, schema=pa.schema([
-                ("context", pa.int64()), ("depth", pa.int32()), *((c, pa.float64()) for c in ("kinds", "single", "gain", "n"))]))
-
-    stats = packs.mapInArrow(measure, STATS).groupBy("depth", "context").agg(
-        *(F.sum(c).alias(c) for c in ("kinds", "single", "gain")), F.max("n").alias("n"))
-    rest = F.lit(DISCOUNT) * F.col("kinds") / F.col("n")
-    states = stored(stats.where(F.col("gain") + F.col("single") * F.log(rest) > 0)
-                    .select("depth", "context", rest.alias("rest")), "lm_states").toPandas()
-    tree = {}
-    for depth in (1, 2):
-        own = states[states["depth"] == depth]
-        keys = own["context"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        tree[depth] = keys[order], own["rest"].to_numpy(np.float64)[order]
+    def ask_states(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        w = ready(row)
+        return w.evidence((w.count + 0.5) / unit)
+
+    packs = with_replies(packs, ask(packs, ask_states, buckets, states, "lm_states"), "states")
 
     spark_type = docs.schema[id].dataType
     id_type = to_arrow_type(spark_type)
@@ -198,15 +214,11 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             w = ready(row)
-            root = (w.count + 0.5) / unit
-            chance = root
-            for depth, context, has, n, times in ((1, w.one, w.in_one, w.n_one, w.pairs),
-                                                  (2, w.two, w.in_two, w.n_two, w.triples)):
-                keys, rests = tree[depth]
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, context), len(keys) - 1)
-                    longer = np.maximum(times - DISCOUNT, 0) / np.maximum(n, 1) + rests[at] * chance
-                    chance = np.where(has & (keys[at] == context), longer, chance)
+            w.use_states(row["states"])
+            chance = root = (w.count + 0.5) / unit
+            for kinds, n, times in ((w.kinds_one, w.n_one, w.pairs), (w.kinds_two, w.n_two, w.triples)):
+                longer = (np.maximum(times - DISCOUNT, 0) + DISCOUNT * kinds * chance) / np.maximum(n, 1)
+                chance = np.where(kinds > 0, longer, chance)
             sums = lambda x: np.add.reduceat(x, w.first)
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array(w.ids, id_type), "held_out": w.held_out, "n_tokens": w.lengths,

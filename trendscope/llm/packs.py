@@ -116,7 +116,7 @@ def ask(packs: DataFrame, questions: Callable[[dict], tuple[np.ndarray, np.ndarr
     """Stored table ``pack, bucket, reply, known, total`` of the answers to each pack's ``(keys, values)``.
 
     ``answer`` gets the keys and values that all packs sent to a bucket, in order of pack, and returns
-    a number for each.  ``known`` is how many distinct keys of the bucket have an answer over 0,
+    a number for each key.  A key with several values has a row of them, laid end to end for ``answer``.  ``known`` is how many distinct keys of the bucket have an answer over 0,
     and ``total`` the sum of its values.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +133,7 @@ def ask(packs: DataFrame, questions: Callable[[dict], tuple[np.ndarray, np.ndarr
         values = np.concatenate([from_bytes(v) for v in group["values"]])
         answers = answer(keys, values)
         known = len(np.unique(keys[answers > 0]))
-        return pd.DataFrame({"pack": group["pack"], "bucket": group["bucket"], "known": known, "total": int(values.sum()),
+        return pd.DataFrame({"pack": group["pack"], "bucket": group["bucket"], "known": known, "total": int(values.view(np.int64).sum()),
                              "reply": [to_bytes(a) for a in np.split(answers, ends[:-1])]})
 
     asked = packs.mapInArrow(send, QUESTION)
