@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendscope.llm import tagger
+from trendscope.llm.secrets import listed
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -147,11 +148,6 @@ def personal_data(docs: DataFrame, model: dict, text: str = "text", spans: str =
     return docs.withColumn(spans, of(F.coalesce(text, F.lit(""))))
 
 
-def listed(spans: Column) -> Column:
-    """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-
 def personal_spans(spark, folder: str) -> DataFrame:
     """Personal data in each document of the ``documents`` table."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -92,5 +92,6 @@ def secret_spans(spark, folder: str) -> DataFrame:
         of_kind = F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *(count(kind) for kind, *_ in BASE), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    return found.select("doc_id", *(count(kind) for kind, *_ in BASE), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
