@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendscope.workspace import stored
 
-#: Places of a window of eleven words that each mask reads.  Each mask ignores another third,
-#: so one changed word, or several in the same third, leave at least one mask whole.
-SPAN = 11
-MASKS = [[p for p in range(SPAN) if p % 3 != skipped] for skipped in range(3)]
-#: Documents are read at every second word; a run of SPAN + 1 words has a window there.
-STRIDE = 2
 #: Seeds of benchmarks up to this number are broadcast (16 MB); more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 
@@ -22,16 +20,25 @@ def words_of(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def seeds(words: str, stride: int) -> Column:
-    """``at, seed``: the hash of every mask at every ``stride``-th window of ``words``.
+def masks(length: int, changed: int) -> list[list[int]]:
+    """Choices of places in a window of ``length`` words; any ``changed`` places leave one choice untouched.
 
-    Shorter word lists have one window, in which missing words are null.
+    The places are dealt into two groups more than may change, and each choice leaves out ``changed`` groups.
     """
-    last = F.greatest(F.size(words) - F.lit(SPAN), F.lit(0))
-    at = F.when(F.size(words) > 0, F.sequence(F.lit(0), last, F.lit(stride)))
-    return F.flatten(F.transform(at, lambda i: F.array(*(
-        F.struct(i.alias("at"), F.xxhash64(F.lit(k), *(F.get(words, i + p) for p in mask)).alias("seed"))
-        for k, mask in enumerate(MASKS)))))
+    groups = min(length, changed + 2)
+    return [[p for p in range(length) if p % groups not in left_out]
+            for left_out in combinations(range(groups), changed)]
+
+
+def seeds(texts: DataFrame, lengths: list[int], similarity: float) -> DataFrame:
+    """``id, at, seed``: the hashes of every mask of the windows of each length, at every word of ``words``."""
+    hashed = texts.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    places = F.when(F.size("hashes") > 0, F.sequence(F.lit(1), F.size("hashes")))
+    windows = hashed.select("id", F.posexplode_outer(F.transform(
+        places, lambda i: F.slice("hashes", i, F.lit(max(lengths))))).alias("at", "window"))
+    keys = [F.when(F.size("window") >= n, F.xxhash64(F.lit(n), F.lit(k), *(F.get("window", F.lit(p)) for p in mask)))
+            for n in lengths for k, mask in enumerate(masks(n, n - ceil(n * similarity)))]
+    return windows.select("id", "at", F.explode(F.array(*keys)).alias("seed")).where("seed is not null")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
@@ -44,19 +51,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     places.  Where a mask of the document meets one of the item, the texts are laid on each
     other there and compared in full.  Each pair has one row, for its best place.
 
-    Empty items match nothing.  Items of fewer than :data:`SPAN` words are looked for only in
-    documents that are as short.  Items and documents with equal ids are one item or document.
+    Every such pair is found: the masks cover all choices of words that may differ.  Empty
+    items match nothing.  Items and documents with equal ids are one item or document.
     """
     items = stored(benchmark.select(F.col(item_id).alias("item"), words_of(item_text).alias("item_words"))
                    .where(F.size("item_words") > 0), "benchmark_items")
-    wanted = stored(items.select("item", F.size("item_words").alias("length"),
-                                 F.explode(seeds("item_words", 1)).alias("s"))
-                    .groupBy(F.col("s.seed").alias("seed"), "item", "length")
-                    .agg(F.collect_set("s.at").alias("item_ats")), "benchmark_seeds")
+    compared = F.least(F.size("item_words"), F.lit(window))
+    lengths = sorted(r[0] for r in items.select(compared).distinct().collect()) or [window]  # at most ``window``
+    wanted = reduce(DataFrame.unionByName, (seeds(items.where(compared == n).select(
+        F.struct("item", F.size("item_words").alias("length")).alias("id"), F.col("item_words").alias("words"),
+    ), [n], similarity) for n in lengths))
+    wanted = stored(wanted.groupBy("seed", "id.item", "id.length").agg(F.collect_set("at").alias("item_ats")),
+                    "benchmark_seeds")
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
-    texts = docs.select(F.col(id).alias("id"), words_of(text).alias("words"))
-    found = texts.select("id", F.explode_outer(seeds("words", STRIDE)).alias("s")).select("id", "s.at", "s.seed")
+    found = seeds(docs.select(F.col(id).alias("id"), words_of(text).alias("words")), lengths, similarity)
     hits = (found.join(wanted, "seed").select("id", "item", "length", "at", F.explode("item_ats").alias("item_at"))
             .select("id", "item", "length", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     hits = hits.groupBy("id").agg(F.collect_list(F.struct("item", "length", "shift")).alias("hits"))
