@@ -90,10 +90,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
         F.max("same_words").alias("same_words"), F.max("least").alias("compared_words"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a passage of a benchmark item."""
-    leaked = benchmark_overlaps(docs, benchmark, id, **options).select(F.col(id).alias("_leaked")).distinct()
-    return docs.join(leaked, F.col(id).eqNullSafe(F.col("_leaked")), "left_anti")
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """``docs`` without the rows that hold a passage of a benchmark item, whatever their ids."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "benchmark_input")
+    leaked = benchmark_overlaps(rows, benchmark, "_row", **options).select("_row")
+    return rows.join(leaked, "_row", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 A state of the tree is the last word, or the last two words, of what has been read; the root is
-the state without context.  A context becomes a state only if it is frequent and if knowing it
+the state without context.  A context becomes a state only if it is repeated and if knowing it
 predicts the next word better than its shorter suffix does.  A word's probability comes from the
 longest state that the text before it ends in, smoothed by absolute discounting:
 
@@ -101,14 +101,14 @@ class Words:
         out[where] = answers_of(replies)[at]
         return out
 
-    def use_words(self, replies: list[bytes], least: float) -> None:
+    def use_words(self, replies: list[bytes], least: int) -> None:
         self.count = answers_of(replies).astype(np.float64)[self.at]
         self.n_one = np.concatenate([[0], self.count[:-1]])
         ends = self.count[self.first + self.lengths - 1]
         self.n_one[self.first] = ends
         self.in_one = self.n_one >= least
 
-    def use_pairs(self, replies: list[bytes], least: float) -> None:
+    def use_pairs(self, replies: list[bytes], least: int) -> None:
         self.pairs = self.looked_up(follow(self.one, self.words), self.in_one, replies)
         self.n_two = np.concatenate([[0], self.pairs[:-1]])
         self.in_two = self.has_two & (self.n_two >= least)
@@ -123,15 +123,15 @@ class Words:
         self.kinds_one[self.in_one], self.kinds_two[self.in_two] = np.split(kinds, [self.in_one.sum()])
 
     def contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct frequent contexts; the place there of each token's one word, then of each token's two."""
+        """Distinct repeated contexts; the place there of each token's one word, then of each token's two."""
         return np.unique(self.of_both(self.one, self.two), return_inverse=True)
 
     def of_both(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        """Values of the tokens after a frequent word, then of those after a frequent pair."""
+        """Values of the tokens after a repeated word, then of those after a repeated pair."""
         return np.concatenate([one[self.in_one], two[self.in_two]])
 
     def evidence(self, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct frequent contexts, with three sums over the training tokens after each.
+        """Distinct repeated contexts, with three sums over the training tokens after each.
 
         They are the different next words (each pair adds 1 in all), those seen once, and the gain in log
         probability over the shorter context.  Each token is judged as if it had not been counted.
@@ -158,7 +158,7 @@ def states(contexts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
 
 
 def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", held_out: str = "held_out",
-                       frequent: float = 0.1) -> DataFrame:
+                       least: int = 2) -> DataFrame:
     """``id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     The model learns from the rows whose boolean column ``held_out`` is not true and scores all
@@ -166,9 +166,8 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
     log10 probabilities of the whole text; ``base_score`` is that of the root alone.
     ``n_known`` counts tokens that occur in training texts.  Null texts are empty.
 
-    A context can be a state if training texts have it at least twice and ``frequent`` times the
-    square root of their tokens.  The number of states thus grows with the corpus, much as
-    its vocabulary does.
+    Every context that training texts have at least ``least`` times is a state if it predicts the
+    next word better than its shorter suffix, however large the corpus is.
     """
     names = F.struct(F.col(id).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     packs, size = pack_texts(docs.select(names.alias("id"), text), "id", text, PACK_BYTES, tokens_of)
@@ -178,7 +177,7 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
     sums = words.groupBy("bucket").agg(F.max("known").alias("known"), F.max("total").alias("total"))
     known, total = (int(n or 0) for n in sums.agg(F.sum("known"), F.sum("total")).first())
     packs = with_replies(packs, words, "words")
-    least, unit = max(2.0, frequent * total ** 0.5), total + 0.5 * (known + 1)
+    unit = total + 0.5 * (known + 1)
 
     def ask_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
         w = Words(row)

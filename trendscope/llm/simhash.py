@@ -90,13 +90,15 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 
 def one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3,
                 max_bits: int = 2) -> DataFrame:
-    """``docs`` with only the document of smallest id from each group of near duplicates.
+    """``docs`` with only one row of each group of near duplicates: that of smallest id, null ids last.
 
-    Rows that repeat its id are dropped too.  Rows with a null id are kept only if their group has no other.
+    Rows are told apart even if their ids are equal or null, so each group keeps exactly one.
     """
-    groups = near_duplicates(docs, id, text, shingle, max_bits)
-    first = groups.where(F.col(id).eqNullSafe(F.col("component"))).select(F.col(id).alias("_kept")).distinct()
-    return docs.join(first, F.col(id).eqNullSafe(F.col("_kept"))).drop("_kept").dropDuplicates([id])
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash_input")
+    ranked = rows.withColumn("_rank", F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), "_row"))
+    groups = near_duplicates(ranked, "_rank", text, shingle, max_bits)
+    kept = groups.where(F.col("_rank").eqNullSafe(F.col("component"))).select("_rank._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def simhash_groups(spark, folder: str) -> DataFrame:
