@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,11 +103,17 @@ def learned_spans(model: dict, texts: list[str]) -> list[list[tuple[int, int, in
     return out
 
 
-def fit_tagger(docs: DataFrame, text: str = "text", max_texts: int = 400) -> dict:
+def sampled_windows(text: str, most: int) -> list[int]:
+    """At most ``most`` of the windows of a text, those of smallest hash, so that every part has the same chance."""
+    return sorted(sorted(windows_of(text), key=lambda s: xxhash.xxh64_intdigest(text[s:s + WINDOW], s))[:most])
+
+
+def fit_tagger(docs: DataFrame, text: str = "text", max_texts: int = 400, max_windows: int = 20) -> dict:
     """A tagger that learns from texts whose personal data the fixed patterns have labelled.
 
     It sees at most ``max_texts`` texts with telling characters, those of smallest hash, and
-    of each the windows around such characters.  Returns nothing to apply if there are none.
+    of each at most ``max_windows`` windows around such characters, from all over the text.  Returns
+    nothing to apply if there are none.
     """
     telling = docs.where(F.regexp_like(text, F.lit(TELLING.pattern))).select(F.col(text).alias("text"))
     place = F.xxhash64("text")
@@ -117,7 +124,7 @@ def fit_tagger(docs: DataFrame, text: str = "text", max_texts: int = 400) -> dic
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for t in rows["text"]:
-                starts, tags = windows_of(t)[:20], np.zeros(len(t), np.int8)
+                starts, tags = sampled_windows(t, max_windows), np.zeros(len(t), np.int8)
                 for a, kind, b in base_spans(t):
                     tags[a:b] = kind + 1
                 yield pd.DataFrame({"windows": [in_windows(tagger.classes(t), starts, tagger.CLASSES - 1).tobytes()],
