@@ -6,8 +6,10 @@ import json
 import os
 from statistics import median
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from trendscope.functions.periods import next_quarter_key, utc_text
 from trendscope.operators.aliases import repo_aliases
@@ -16,6 +18,7 @@ from trendscope.operators.developers import developer_activity, developer_langua
 from trendscope.operators.durations import median_hours
 from trendscope.operators.pulls import pull_request_turnaround
 from trendscope.sinks.archive import read_days, store_by_day
+from trendscope.sinks.batches import add_files
 from trendscope.sources.payloads import parse_pull_requests, parse_pushes
 from trendscope.sources.posts import THREAD_COLUMNS, parse_post_lines
 from trendscope.sources.tables import TABLE_SCHEMAS
@@ -103,21 +106,41 @@ def test_aliases_share_the_listed_name(spark):
 def test_archive_by_day_can_be_stored_again(spark, tmp):
     times = ["2015-03-31T23:30:00-08:00", "2015-03-31T23:30:00-08:00", "2015-04-01T00:00:00Z", "", None]
     rows = archive(spark, [("PushEvent", t, 1, "o/a", 1, None) for t in times])
-    store_by_day(rows, f"{tmp}/days")
-    store_by_day(rows, f"{tmp}/days")
+    assert (store_by_day(rows, f"{tmp}/days"), store_by_day(rows, f"{tmp}/days")) == (1, 0)
     later = rows.where("created_at like '2015-04%'").replace("2015-01-01-0.json.gz", "2015-01-02-0.json.gz")
     store_by_day(later, f"{tmp}/days")
     stored = read_days(spark, f"{tmp}/days")
     assert rows_of(stored.drop("event_date")) == rows_of(rows.unionByName(later))
     days = {r["created_at"]: r["event_date"] for r in stored.collect()}
     assert days[times[0]] == datetime.date(2015, 3, 31) and days[""] is None and days[None] is None
-    for path in glob.glob(f"{tmp}/days/event_date=2015-04-01/*/*.parquet"):
+    for path in glob.glob(f"{tmp}/days/days/event_date=2015-04-01/*/*.parquet"):
         with open(path, "r+b") as file:  # a read that opens this file fails
             file.truncate(3)
         os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
     assert len(read_days(spark, f"{tmp}/days", last="2015-03-31").collect()) == 2
 
 
+def test_archive_by_day_takes_hourly_files_one_by_one(spark, tmp):
+    hours = [archive(spark, [("PushEvent", f"2015-01-01T{h:02}:10:00Z", h, "o/a", 1, None)] * 2).withColumn(
+        "source_file", F.lit(f"2015-01-01-{h}.json.gz")) for h in range(5)]
+    for _ in range(2):
+        for hour in hours:
+            store_by_day(hour, f"{tmp}/days")
+    assert sorted(r["repo"]["id"] for r in read_days(spark, f"{tmp}/days").collect()) == [h for h in range(5) for _ in range(2)]
+
+
+def test_batch_without_a_list_of_files_is_not_seen(spark, tmp):
+    rows = archive(spark, [("PushEvent", "2015-01-01T00:10:00Z", 1, "o/a", 1, None)])
+
+    def stopped(rows, batch):
+        rows.write.parquet(f"{tmp}/days/days/event_date=2015-01-01/batch={batch}")
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        add_files(rows, f"{tmp}/days", stopped)
+    assert store_by_day(rows, f"{tmp}/days") == 1 and read_days(spark, f"{tmp}/days").count() == 1
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from("ab"), st.one_of(st.none(), st.integers(0, 3), st.integers(0, 10**8))), min_size=1))
 def test_median_is_exact(spark, rows):

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from trendscope.plans.cleaning import read_raw_events
 from trendscope.sources.archive import (
     clean_archive, read_archive_json, select_archive_hours,
 )
@@ -194,3 +195,28 @@ def test_language_value_is_one_json_value(spark, text, ok):
     from trendscope.sources.repos import parse_repo_languages
     checked = parse_repo_languages(spark.createDataFrame([("a/b", text)], "repo_name string, language string"))
     assert (checked.rows.count(), checked.rejects.count()) == (int(ok), int(not ok))
+
+
+@pytest.mark.parametrize("text,valid", [
+    ('[{"name": "C", "bytes": "1"}]', True), ('{"name": "C", "bytes": "1"} ', True), ("[]", True),
+    ("[]] junk", False), ("[] junk", False), ("[], []", False), ("", False), ("[", False)])
+def test_only_whole_json_values_are_read(spark, text, valid):
+    rows = spark.createDataFrame([("o/a", text)], "repo_name string, language string")
+    assert parse_repo_languages(rows).rows.count() == int(valid)
+
+
+@pytest.mark.parametrize("line,valid", [
+    ('<row Id="1"></row>', True), ('<row Id="1">text</row >', True), ('<row Id="1"/>', True), ('<row Id="1">', False),
+    ('<row Id="1"></row><row Id="2"/>', False), ('<row Id="1"><a/></row>', False), ('<row Id="1"></rows>', False)])
+def test_row_elements_may_have_an_end_tag(spark, line, valid):
+    assert parse_post_lines(lines_df(spark, [line])).rows.count() == int(valid)
+
+
+def test_rejected_archive_lines_are_on_disk(spark, tmp):
+    # Made-up archive lines, the second and third invalid.
+    good = '{"id": "1", "type": "PushEvent", "created_at": "t", "repo": {"id": 1, "name": "o/a"}}'
+    with open(f"{tmp}/lines.json", "w") as file:
+        file.write("\n".join([good, "{broken", good.replace('"o/a"', "null")]))
+    assert [tuple(r) for r in read_raw_events(spark, f"{tmp}/lines.json", f"{tmp}/bad").collect()] == [("1", "t", "o/a", "PushEvent")]
+    assert "{broken" in {r["record"] for r in spark.read.parquet(f"{tmp}/bad").collect()}
+    assert spark.read.parquet(f"{tmp}/bad").count() == 2

@@ -9,6 +9,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tests.golden import golden_inputs
 from trendscope.plans import report as rp
+from trendscope.plans import writing
 from trendscope.plans.stored import read_tables, replace_quarter, upsert_tables
 from trendscope.sinks.documents import DocumentStore
 from trendscope.sinks.text import read_score_text, write_event_lines, write_score_text
@@ -49,11 +50,23 @@ def test_publish_needs_a_destination(spark):
         rp.publish_tables(docs)
 
 
-def test_publish_counts_and_skips_empty_tables(spark, tmp):
+def test_publish_job_needs_a_new_folder(spark, data_dir, tmp):
+    folder = f"{data_dir}/sf0.001"
+    with pytest.raises(ValueError):
+        writing.publish_tables(spark, folder)
+    counts = writing.publish_tables(spark, folder, output=f"{tmp}/out").collect()
+    assert [r["table"] for r in counts] == list(rp.TABLE_NAMES)
+    for r in counts:  # also tables without rows
+        assert spark.read.text(f"{tmp}/out/{r['table']}").count() == r["documents"]
+    with pytest.raises(AnalysisException):
+        writing.publish_tables(spark, folder, output=f"{tmp}/out")
+
+
+def test_publish_counts_and_writes_empty_tables(spark, tmp):
     docs = spark.createDataFrame([("NumPush", "20151Go", "20151", "Go", 100.0)], DOCS)
     store = DocumentStore.files(f"{tmp}/store")
     counts = {r["table"]: r["documents"] for r in rp.publish_tables(docs, store=store).collect()}
-    assert counts == {"NumPush": 1}
+    assert counts == {t: int(t == "NumPush") for t in rp.TABLE_NAMES}
     assert [tuple(r) for r in read_tables(spark, store).collect()] == [("NumPush", "20151Go", "20151", "Go", 100.0)]
 
 

@@ -123,22 +123,21 @@ def publish_tables(docs: DataFrame, store: DocumentStore | None = None,
                    tables: Sequence[str] = TABLE_NAMES) -> DataFrame:
     """Write each table to its own collection, or to text folders without a store.
 
-    ``docs`` should be materialised (checkpointed): it is counted once, then each
-    non-empty table is written; tables without rows are skipped.  Returns ``table,
-    documents`` with the number written per table.
+    ``docs`` should be materialised (checkpointed): it is counted once, then each table is written,
+    also without rows.  Text goes to ``<text_folder>/<table>``, which must not exist yet.  Returns
+    ``table, documents``: the number written for each of ``tables``.
     """
     if store is None and text_folder is None:
         raise ValueError("publish_tables needs a document store or a text folder")
     spark = docs.sparkSession
     counts = {r["table"]: r["n"] for r in
               docs.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
-    written = [t for t in tables if counts.get(t, 0) > 0]
     if store is not None:
         run_side_by_side(
-            (lambda t=t: store.write(docs.where(F.col("table") == t), t)) for t in written)
+            (lambda t=t: store.write(docs.where(F.col("table") == t), t)) for t in tables)
     else:
-        write_score_text(docs, text_folder, written)
-    return spark.createDataFrame([(t, counts[t]) for t in written], "table string, documents bigint")
+        write_score_text(docs, text_folder, tables)
+    return spark.createDataFrame([(t, counts.get(t, 0)) for t in tables], "table string, documents bigint")
 
 
 def compact_events(events: Checked, types=SCORED_TYPES, period=quarter_key) -> DataFrame:

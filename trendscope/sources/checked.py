@@ -30,6 +30,18 @@ def evaluate_once(df: DataFrame, *cols) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
+def json_value(column: str) -> F.Column:
+    """The text of ``column`` as VARIANT; null unless it is exactly one JSON value.
+
+    Spark's parser ignores what follows a value.  So the text is read as the first element of an array
+    that a mark ends: anything beyond one value moves the mark or hides it.
+    """
+    mark = "end of value"
+    listed = f"try_variant_get(try_parse_json('[' || {column} || ', \"{mark}\"]'), '$', 'array<variant>')"
+    whole = f"size(a) = 2 and try_variant_get(a[1], '$', 'string') = '{mark}'"
+    return F.expr(f"get(get(filter(array({listed}), a -> {whole}), 0), 0)")
+
+
 @dataclass(frozen=True)
 class Checked:
     """Parsed records of one source; ``_reason`` is null for usable records."""

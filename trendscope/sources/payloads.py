@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendscope.functions.periods import event_seconds, event_time_ok, quarter_key
 from trendscope.sources.archive import filter_event_types
-from trendscope.sources.checked import REASON, RECORD, Checked
+from trendscope.sources.checked import REASON, RECORD, Checked, json_value
 
 PUSH_COLUMNS = ("event_id", "repo_name", "time", "developer", "commits")
 PULL_COLUMNS = ("repo_name", "number", "action", "seconds", "time")
@@ -22,10 +22,7 @@ def _quarter() -> Column:
 
 def _with_payload(events: DataFrame) -> DataFrame:
     """``events`` with ``_payload`` as VARIANT; null unless the text is exactly one JSON value."""
-    # In brackets, text after the value is an error or a second element instead of being ignored.
-    values = F.expr("try_variant_get(try_parse_json('[' || payload || ']'), '$', 'array<variant>')")
-    parsed = events.select("*", F.inline(F.array(F.struct(values.alias("_values")))))
-    return parsed.withColumn("_payload", F.expr("if(size(_values) = 1, _values[0], null)"))
+    return events.select("*", F.inline(F.array(F.struct(json_value("payload").alias("_payload")))))
 
 
 def parse_pushes(archive: DataFrame) -> Checked:

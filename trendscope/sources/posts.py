@@ -21,8 +21,8 @@ POST_COLUMNS = ("post_id", "created_at", "tags")
 THREAD_COLUMNS = ("post_id", "post_type", "parent_id", "created_at", "tags")
 #: Values of ``PostTypeId``.
 QUESTION, ANSWER = 1, 2
-# One self-closing row element and nothing else; values may hold anything but quotes and "<".
-_ONE_ROW = r"""^\s*<row(\s+[\w:.-]+\s*=\s*("[^"<]*"|'[^'<]*'))*\s*/>\s*$"""
+# One row element without others inside and nothing else; values may hold anything but quotes and "<".
+_ONE_ROW = r"""^\s*<row(\s+[\w:.-]+\s*=\s*("[^"<]*"|'[^'<]*'))*\s*(/>|>[^<]*</row\s*>)\s*$"""
 _ROW_SCHEMA = ("_Id BIGINT, _PostTypeId STRING, _ParentId STRING, _CreationDate STRING, _Tags STRING, "
                "_corrupt_record STRING")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendscope.sources.checked import REASON, RECORD, Checked, evaluate_once
+from trendscope.sources.checked import REASON, RECORD, Checked, evaluate_once, json_value
 
 LANGUAGES_TYPE = "array<struct<name:string,bytes:bigint>>"
 
@@ -40,10 +40,8 @@ def parse_repo_languages(repos: DataFrame, name_col: str = "repo_name",
         F.col(name_col).alias("repo_name"),
         F.concat(F.col(name_col), F.lit("\t"), F.coalesce(F.col(language_col), F.lit(""))).alias(RECORD),
         F.col(language_col).alias("_text"),
-        # In brackets, text after the value is an error or a second element instead of being ignored.
-        F.expr(f"try_variant_get(try_parse_json('[' || {language_col} || ']'), '$', 'array<variant>')").alias("_all"),
+        json_value(language_col).alias("_v"),
     )
-    variant = evaluate_once(variant, "repo_name", RECORD, "_text", F.expr("if(size(_all) = 1, _all[0], null)").alias("_v"))
     staged = evaluate_once(variant, "repo_name", RECORD, "_text", F.expr(_ENTRIES).alias("_entries"))
     reason = (
         F.when(F.col("_text").isNull(), F.lit("language missing"))
