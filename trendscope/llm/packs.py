@@ -4,8 +4,9 @@ Texts are gathered into packs of a few megabytes, each one row of a stored table
 asks the corpus about all its 64-bit keys (words, word pairs, byte strings) at once: it
 sorts them and sends each range of keys to the bucket that owns the range.  A bucket sees
 the question of every pack for its range and answers key by key.  Packs merge their own
-repetitions first, so a key that is everywhere costs one entry for each pack.  Memory is bounded
-by the size of a pack and of a bucket, both independent of the size of the corpus.
+repetitions first, so a key that is everywhere costs one entry for each pack: some megabytes in its
+bucket for every terabyte of text.  Otherwise memory is bounded by the size of a pack and of a bucket.  A pack
+asks a bucket only if it has keys there, so there are never more rows than keys.
 """
 
 from __future__ import annotations

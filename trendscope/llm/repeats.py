@@ -10,8 +10,10 @@ can have an equal:
 2. Only suffixes with a picked place of repeated rank within reach are sorted, one
    bucket of suffixes at a time.  Ties over the full length are repeated strings.
 
-Ranks and sort keys are 64-bit hashes of the strings: any order serves in which equal
-strings, and only they, tie.  Two different strings tie by chance once in 2^64 pairs.
+Ranks and sort keys are 64-bit hashes of the strings: any order serves in which equal strings, and
+only they, tie.  A string is hashed as a polynomial in two ways: modulo 2^64, which spreads well but
+is blind to some regular patterns, and modulo a prime, which is not.  Two different strings tie by
+chance once in about 2^64 pairs, and in such patterns once in 2^22.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -31,8 +34,11 @@ from trendscope.llm.packs import answers_of, ask, body_of, pack_texts, rows_of,
 PERIOD = 273
 COVER = [1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256]
 BASE = 0x9E3779B97F4A7C15
-PACK_BYTES = 2 << 20
-BUCKET_BYTES = 4 << 20
+PRIME = (1 << 31) - 1
+PRIME_BASE = 1_284_865_837
+#: Small packs keep the arrays of a task small.
+PACK_BYTES = 512 << 10
+BUCKET_BYTES = 12 << 20
 
 
 @cache
@@ -47,6 +53,14 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+@cache
+def prime_powers(base: int, count: int) -> np.ndarray:
+    out = np.ones(1, np.uint64)
+    while len(out) < count:
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), PRIME)) % np.uint64(PRIME)])
+    return out[:count]
+
+
 class Strings:
     """Hashes of the strings of a pack of texts, by place."""
 
@@ -54,13 +68,18 @@ class Strings:
         self.bytes = np.frombuffer(body, np.uint8)
         self.ends = np.array(ends, np.int64)
         self.starts = np.concatenate([[0], self.ends[:-1]]).astype(np.int64)
-        room = 1 << max(21, len(body).bit_length())
+        room = 1 << max(19, len(body).bit_length())
         self.back = powers(pow(BASE, -1, 1 << 64), room)
         self.sums = np.zeros(len(body) + 1, np.uint64)
         np.cumsum(byte_values()[self.bytes] * powers(BASE, room)[:len(body)], out=self.sums[1:])
+        self.prime_back = prime_powers(pow(PRIME_BASE, -1, PRIME), room)
+        self.prime_sums = np.zeros(len(body) + 1, np.uint64)  # never overflows: each part is under 2^31
+        values = (byte_values() % np.uint64(PRIME))[self.bytes] * prime_powers(PRIME_BASE, room)[:len(body)]
+        np.cumsum(values % np.uint64(PRIME), out=self.prime_sums[1:])
 
     def hashes(self, at: np.ndarray, length: int | np.ndarray) -> np.ndarray:
-        return (self.sums[at + length] - self.sums[at]) * self.back[at]
+        prime = (self.prime_sums[at + length] - self.prime_sums[at]) % np.uint64(PRIME) * self.prime_back[at]
+        return (self.sums[at + length] - self.sums[at]) * self.back[at] ^ prime % np.uint64(PRIME) * np.uint64(BASE)
 
     def whole(self, length: int) -> np.ndarray:
         """Whether a string of ``length`` bytes that starts at each place ends within its text."""
@@ -82,7 +101,8 @@ class Pack:
     """One pack's part in the search for strings of ``length`` bytes that occur again."""
 
     def __init__(self, row: dict, length: int):
-        self.length, self.strings = length, Strings(body_of(row), row["ends"])
+        body = body_of(row)
+        self.length, self.strings = length, Strings(body, row["ends"])
         s = self.strings
         sample = length - PERIOD + 1
         picked = np.zeros(PERIOD, bool)
@@ -90,8 +110,8 @@ class Pack:
         places = np.resize(picked, len(s.bytes)) & s.whole(sample)
         self.places = np.flatnonzero(places)
         self.long = np.flatnonzero(s.ends - s.starts >= length)
-        sizes = s.ends[self.long] - s.starts[self.long]
-        texts = s.hashes(s.starts[self.long], sizes) ^ np.uint64(BASE) * sizes.astype(np.uint64)
+        spans = zip(s.starts[self.long].tolist(), s.ends[self.long].tolist())
+        texts = np.fromiter((xxhash.xxh3_64_intdigest(body[a:b]) for a, b in spans), np.uint64, len(self.long))
         self.ranks, self.at, self.times = np.unique(
             np.concatenate([s.hashes(self.places, sample), texts]), return_inverse=True, return_counts=True)
 
