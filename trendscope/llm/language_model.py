@@ -1,6 +1,6 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-A state of the tree is the last word, or the last two words, of what has been read; the root is
+A state of the tree is the last word, or the last few words, of what has been read; the root is
 the state without context.  A context becomes a state only if it is repeated and if knowing it
 predicts the next word better than its shorter suffix does.  A word's probability comes from the
 longest state that the text before it ends in, smoothed by absolute discounting:
@@ -18,6 +18,7 @@ model passes through one machine, so the tree grows with the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from trendscope.llm.packs import answers_of, ask, body_of, pack_texts, rows_of, totals, with_replies
+from trendscope.llm.packs import (
+    BUCKET_BYTES, PACK_BYTES, answers_of, ask, body_of, pack_texts, rows_of, totals, with_replies,
+)
 
 DISCOUNT = 0.75
-PACK_BYTES = 2 << 20
-BUCKET_BYTES = 4 << 20
 #: The token that ends a text, and stands before its first word.
 END = b""
 #: Sums of fractions travel as whole numbers of this part of one.
@@ -63,10 +64,27 @@ def tokens_of(texts: list[bytes]) -> tuple[list[int], bytes]:
     return ends, keys[order].astype("<u8").tobytes() + at.astype("<u4").tobytes()
 
 
+def before(values: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
+    """Each token's value of the token before it; ``start`` for the first token of a text."""
+    out = np.concatenate([values[:1], values[:-1]])
+    out[first] = start
+    return out
+
+
+@dataclass
+class Level:
+    """The tokens of a pack after contexts of one length."""
+
+    contexts: np.ndarray  # keys of the contexts
+    inside: np.ndarray  # whether a token's context is frequent enough to be tested
+    n: np.ndarray  # how often training texts have the context
+    times: np.ndarray | None = None  # and how often with the token after it
+
+
 class Words:
-    """The tokens of a pack, and what is known of their counts so far."""
+    """The tokens of a pack, and what the corpus has told of them so far: the replies in ``row``."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, least: int = 0):
         body, ends = body_of(row), np.array(row["ends"], np.int64)
         kinds = (len(body) - 4 * int(ends[-1])) // 8
         self.keys = np.frombuffer(body, "<u8", kinds)
@@ -77,75 +95,68 @@ class Words:
         self.lengths = np.diff(ends, prepend=0)
         self.first = ends - self.lengths
         self.trains = np.repeat(~self.held_out, self.lengths)
-        # Contexts of one and two words; the word before the first is END, before that there is none.
-        end = np.uint64(xxhash.xxh64_intdigest(END))
-        self.one = np.concatenate([[end], self.words[:-1]]).astype(np.uint64)
-        before = np.concatenate([[end], self.one[:-1]]).astype(np.uint64)
-        self.two = follow(before, self.one)
-        self.has_two = np.ones(len(self.words), bool)
-        self.has_two[self.first] = False
+        if "words" not in row:
+            return
+        self.count = answers_of(row["words"]).astype(np.float64)[self.at]
+        # A text's first word follows the end of another; longer contexts lie within the text.
+        n = before(self.count, self.first, self.count[ends[0] - 1])
+        self.levels = [Level(before(self.words, self.first, xxhash.xxh64_intdigest(END)), n >= least, n)]
+        for replies in row["grams"]:
+            level, grams = self.levels[-1], self.grams()
+            level.times = np.zeros(len(grams))
+            level.times[level.inside] = answers_of(replies)[np.unique(grams[level.inside], return_inverse=True)[1]]
+            n = before(level.times, self.first, 0)
+            self.levels.append(Level(before(grams, self.first, 0), n >= least, n))
+
+    def grams(self) -> np.ndarray:
+        """Keys of the longest contexts so far with the token after them."""
+        return follow(self.levels[-1].contexts, self.words)
 
     def counted_words(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct words, with their number in training texts."""
         return self.keys, np.bincount(self.at, self.trains, len(self.keys)).astype(np.uint64)
 
-    def counted(self, keys: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct keys among the tokens ``where``, with their number in training texts."""
-        found, at = np.unique(keys[where], return_inverse=True)
-        return found, np.bincount(at, self.trains[where], len(found)).astype(np.uint64)
-
-    def looked_up(self, keys: np.ndarray, where: np.ndarray, replies: list[bytes]) -> np.ndarray:
-        """For each token, the count that the corpus gave for its key; 0 outside ``where``."""
-        out = np.zeros(len(keys))
-        _, at = np.unique(keys[where], return_inverse=True)
-        out[where] = answers_of(replies)[at]
-        return out
-
-    def use_words(self, replies: list[bytes], least: int) -> None:
-        self.count = answers_of(replies).astype(np.float64)[self.at]
-        self.n_one = np.concatenate([[0], self.count[:-1]])
-        ends = self.count[self.first + self.lengths - 1]
-        self.n_one[self.first] = ends
-        self.in_one = self.n_one >= least
-
-    def use_pairs(self, replies: list[bytes], least: int) -> None:
-        self.pairs = self.looked_up(follow(self.one, self.words), self.in_one, replies)
-        self.n_two = np.concatenate([[0], self.pairs[:-1]])
-        self.in_two = self.has_two & (self.n_two >= least)
-
-    def use_triples(self, replies: list[bytes]) -> None:
-        self.triples = self.looked_up(follow(self.two, self.words), self.in_two, replies)
-
-    def use_states(self, replies: list[bytes]) -> None:
-        """Number of different words after the state of each length that a token follows; 0 without one."""
-        kinds = (answers_of(replies) * UNIT)[self.contexts()[1]]
-        self.kinds_one, self.kinds_two = np.zeros(len(self.words)), np.zeros(len(self.words))
-        self.kinds_one[self.in_one], self.kinds_two[self.in_two] = np.split(kinds, [self.in_one.sum()])
-
-    def contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct repeated contexts; the place there of each token's one word, then of each token's two."""
-        return np.unique(self.of_both(self.one, self.two), return_inverse=True)
-
-    def of_both(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        """Values of the tokens after a repeated word, then of those after a repeated pair."""
-        return np.concatenate([one[self.in_one], two[self.in_two]])
+    def counted_grams(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct :meth:`grams` after contexts to be tested, with their number in training texts."""
+        inside = self.levels[-1].inside
+        found, at = np.unique(self.grams()[inside], return_inverse=True)
+        return found, np.bincount(at, self.trains[inside], len(found)).astype(np.uint64)
+
+    def tested(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct contexts of all lengths to be tested; each token's place there, length by length."""
+        return np.unique(np.concatenate([x.contexts[x.inside] for x in self.levels[:-1]]), return_inverse=True)
 
     def evidence(self, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct repeated contexts, with three sums over the training tokens after each.
+        """Distinct contexts to be tested, with three sums over the training tokens after each.
 
-        They are the different next words (each pair adds 1 in all), those seen once, and the gain in log
+        They are the different next words (each gram adds 1 in all), those seen once, and the gain in log
         probability over the shorter context.  Each token is judged as if it had not been counted.
         What a word seen once gains also depends on the first sum, which :func:`states` adds.
         """
-        found, at = self.contexts()
-        trains = self.of_both(self.trains, self.trains)
-        n, times = self.of_both(self.n_one, self.n_two)[trains], self.of_both(self.pairs, self.triples)[trains]
-        after_one = np.maximum(self.pairs / np.maximum(self.n_one, 1), root)
-        shorter = self.of_both(root, after_one)[trains]
-        gain = np.log(np.where(times > 1, np.maximum(times - 1 - DISCOUNT, 1e-9) / shorter, DISCOUNT) / n)
-        sums = [np.bincount(at[trains], x, len(found)) for x in (1 / times, times == 1, gain)]
+        found, at = self.tested()
+        sums, start, shorter = np.zeros((3, len(found))), 0, root
+        for x in self.levels[:-1]:
+            here = at[start:start + x.inside.sum()][self.trains[x.inside]]
+            start += x.inside.sum()
+            used = x.inside & self.trains
+            n, times = x.n[used], x.times[used]
+            gain = np.log(np.where(times > 1, np.maximum(times - 1 - DISCOUNT, 1e-9) / shorter[used], DISCOUNT) / n)
+            for total, part in zip(sums, (1 / times, times == 1, gain)):
+                total += np.bincount(here, part, len(found))
+            shorter = np.maximum(x.times / np.maximum(x.n, 1), shorter)
         return found, np.rint(np.stack(sums, 1) / UNIT).astype(np.int64).view(np.uint64)
 
+    def chances(self, root: np.ndarray, replies: list[bytes]) -> np.ndarray:
+        """Probability of each token after the longest state before it."""
+        kinds, start, chance = (answers_of(replies) * UNIT)[self.tested()[1]], 0, root
+        for x in self.levels[:-1]:
+            own = np.zeros(len(root))
+            own[x.inside] = kinds[start:start + x.inside.sum()]
+            start += x.inside.sum()
+            longer = (np.maximum(x.times - DISCOUNT, 0) + DISCOUNT * own * chance) / np.maximum(x.n, 1)
+            chance = np.where(own > 0, longer, chance)
+        return chance
+
 
 def states(contexts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     """Answer each context with the number of different words after it, or 0 if it is not worth a state."""
@@ -158,16 +169,18 @@ def states(contexts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
 
 
 def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", held_out: str = "held_out",
-                       least: int = 2) -> DataFrame:
+                       depth: int = 3, least: int = 4) -> DataFrame:
     """``id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     The model learns from the rows whose boolean column ``held_out`` is not true and scores all
     rows.  Texts are lower-cased (A-Z) and split at white space; the end of a text is a token.  Scores are
     log10 probabilities of the whole text; ``base_score`` is that of the root alone.
-    ``n_known`` counts tokens that occur in training texts.  Null texts are empty.
+    ``n_known`` counts tokens that occur in training texts.  Null texts are empty.  Rows that repeat count
+    each time.
 
-    Every context that training texts have at least ``least`` times is a state if it predicts the
-    next word better than its shorter suffix, however large the corpus is.
+    Contexts have up to ``depth`` words.  Each one that training texts have at least ``least`` times is
+    tested, however large the corpus is; it is a state if it predicts the next word better than its shorter
+    suffix.
     """
     names = F.struct(F.col(id).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     packs, size = pack_texts(docs.select(names.alias("id"), text), "id", text, PACK_BYTES, tokens_of)
@@ -176,33 +189,16 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
     words = ask(packs, lambda row: Words(row).counted_words(), buckets, totals, "lm_words")
     sums = words.groupBy("bucket").agg(F.max("known").alias("known"), F.max("total").alias("total"))
     known, total = (int(n or 0) for n in sums.agg(F.sum("known"), F.sum("total")).first())
-    packs = with_replies(packs, words, "words")
     unit = total + 0.5 * (known + 1)
-
-    def ask_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        w = Words(row)
-        w.use_words(row["words"], least)
-        return w.counted(follow(w.one, w.words), w.in_one)
-
-    packs = with_replies(packs, ask(packs, ask_pairs, buckets, totals, "lm_pairs"), "pairs")
-
-    def ask_triples(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        w = Words(row)
-        w.use_words(row["words"], least)
-        w.use_pairs(row["pairs"], least)
-        return w.counted(follow(w.two, w.words), w.in_two)
-
-    packs = with_replies(packs, ask(packs, ask_triples, buckets, totals, "lm_triples"), "triples")
-
-    def ready(row: dict) -> Words:
-        w = Words(row)
-        w.use_words(row["words"], least)
-        w.use_pairs(row["pairs"], least)
-        w.use_triples(row["triples"])
-        return w
+    packs = with_replies(packs, words, "words").withColumn("grams", F.array().cast("array<array<binary>>"))
+    for length in range(1, depth + 1):
+        grams = ask(packs, lambda row: Words(row, least).counted_grams(), buckets, totals, f"lm_grams_{length}")
+        packs = with_replies(packs, grams, "found")
+        found = F.coalesce("found", F.array().cast("array<binary>"))
+        packs = packs.withColumn("grams", F.concat("grams", F.array(found))).drop("found")
 
     def ask_states(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        w = ready(row)
+        w = Words(row, least)
         return w.evidence((w.count + 0.5) / unit)
 
     packs = with_replies(packs, ask(packs, ask_states, buckets, states, "lm_states"), "states")
@@ -212,17 +208,13 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            w = ready(row)
-            w.use_states(row["states"])
-            chance = root = (w.count + 0.5) / unit
-            for kinds, n, times in ((w.kinds_one, w.n_one, w.pairs), (w.kinds_two, w.n_two, w.triples)):
-                longer = (np.maximum(times - DISCOUNT, 0) + DISCOUNT * kinds * chance) / np.maximum(n, 1)
-                chance = np.where(kinds > 0, longer, chance)
+            w = Words(row, least)
+            root = (w.count + 0.5) / unit
             sums = lambda x: np.add.reduceat(x, w.first)
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array(w.ids, id_type), "held_out": w.held_out, "n_tokens": w.lengths,
                 "n_known": sums((w.count > 0).astype(np.int64)), "train_tokens": np.full(len(w.ids), total),
-                "base_score": sums(np.log10(root)), "score": sums(np.log10(chance))})
+                "base_score": sums(np.log10(root)), "score": sums(np.log10(w.chances(root, row["states"])))})
 
     return packs.mapInArrow(score, f"id {spark_type.simpleString()}, held_out boolean, n_tokens long, n_known long, "
                                    "train_tokens long, base_score double, score double").withColumnRenamed("id", id)

@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from trendscope.llm.packs import answers_of, ask, body_of, pack_texts, rows_of, with_replies
+from trendscope.llm.packs import (
+    BUCKET_BYTES, PACK_BYTES, answers_of, ask, body_of, pack_texts, rows_of, with_replies,
+)
 
 #: Every distance modulo PERIOD is a difference of two of these places.
 PERIOD = 273
@@ -36,9 +38,6 @@ COVER = [1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256
 BASE = 0x9E3779B97F4A7C15
 PRIME = (1 << 31) - 1
 PRIME_BASE = 1_284_865_837
-#: Small packs keep the arrays of a task small.
-PACK_BYTES = 512 << 10
-BUCKET_BYTES = 12 << 20
 
 
 @cache
