@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from trendscope.llm.packs import (
-    BUCKET_BYTES, PACK_BYTES, answers_of, ask, body_of, pack_texts, rows_of, totals, with_replies,
+    PACK_BYTES, answers_of, ask, body_of, from_bytes, pack_texts, rows_of, to_bytes, totals, with_replies,
 )
 
 DISCOUNT = 0.75
@@ -61,7 +61,7 @@ def tokens_of(texts: list[bytes]) -> tuple[list[int], bytes]:
     place = np.empty(len(keys), np.uint32)
     place[order] = np.arange(len(keys), dtype=np.uint32)
     at = place[np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens))]
-    return ends, keys[order].astype("<u8").tobytes() + at.astype("<u4").tobytes()
+    return ends, to_bytes(keys[order]) + at.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def before(values: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
@@ -87,8 +87,8 @@ class Words:
     def __init__(self, row: dict, least: int = 0):
         body, ends = body_of(row), np.array(row["ends"], np.int64)
         kinds = (len(body) - 4 * int(ends[-1])) // 8
-        self.keys = np.frombuffer(body, "<u8", kinds)
-        self.at = np.frombuffer(body, "<u4", offset=8 * kinds)
+        self.keys = from_bytes(body[:8 * kinds])
+        self.at = np.frombuffer(body, np.uint8, offset=8 * kinds).reshape(4, -1).T.copy().view("<u4").ravel()
         self.words = self.keys[self.at]
         self.ids = [x["id"] for x in row["ids"]]
         self.held_out = np.array([x["held_out"] for x in row["ids"]], bool)
@@ -183,16 +183,16 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
     suffix.
     """
     names = F.struct(F.col(id).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    packs, size = pack_texts(docs.select(names.alias("id"), text), "id", text, PACK_BYTES, tokens_of)
-    buckets = size // BUCKET_BYTES + 1
+    packs, size = pack_texts(docs.select(names.alias("id"), text), "id", text, 2 * PACK_BYTES, tokens_of)
 
-    words = ask(packs, lambda row: Words(row).counted_words(), buckets, totals, "lm_words")
-    sums = words.groupBy("bucket").agg(F.max("known").alias("known"), F.max("total").alias("total"))
+    bits = min(64, 20 + size.bit_length())  # two contexts are taken for one less than once in a million
+    words = ask(packs, lambda row: Words(row).counted_words(), size, totals, "words")
+    sums = words.select(F.inline("words")).groupBy("bucket").agg(F.max("known").alias("known"), F.max("total").alias("total"))
     known, total = (int(n or 0) for n in sums.agg(F.sum("known"), F.sum("total")).first())
     unit = total + 0.5 * (known + 1)
     packs = with_replies(packs, words, "words").withColumn("grams", F.array().cast("array<array<binary>>"))
     for length in range(1, depth + 1):
-        grams = ask(packs, lambda row: Words(row, least).counted_grams(), buckets, totals, f"lm_grams_{length}")
+        grams = ask(packs, lambda row: Words(row, least).counted_grams(), size, totals, "found", bits)
         packs = with_replies(packs, grams, "found")
         found = F.coalesce("found", F.array().cast("array<binary>"))
         packs = packs.withColumn("grams", F.concat("grams", F.array(found))).drop("found")
@@ -201,7 +201,7 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
         w = Words(row, least)
         return w.evidence((w.count + 0.5) / unit)
 
-    packs = with_replies(packs, ask(packs, ask_states, buckets, states, "lm_states"), "states")
+    packs = with_replies(packs, ask(packs, ask_states, size, states, "states", bits), "states")
 
     spark_type = docs.schema[id].dataType
     id_type = to_arrow_type(spark_type)

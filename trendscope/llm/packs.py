@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from trendscope.workspace import fresh_dir, stored
+from trendscope.workspace import fresh_dir
 
 #: Text of a pack, and text for which there is a bucket: small, as a task makes arrays of many times their size.
 PACK_BYTES = 512 << 10
@@ -33,10 +33,13 @@ TASK_BYTES = 16 << 20
 QUESTION = "pack long, bucket long, keys binary, values binary"
 
 
-def bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """``df`` stored in files split by a hash of ``key``, so that joins on it only move the other side."""
+def bucketed(df: DataFrame, key: str, buckets: int, gather: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """``df`` stored in files split by a hash of ``key``, so that joins on it only move the other side.
+
+    ``gather`` may group the rows by ``key`` once they are split.
+    """
     spark, name = df.sparkSession, f"by_{key}_{uuid.uuid4().hex}"
-    writer = df.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer = gather(df.repartition(buckets, key)).write.bucketBy(buckets, key)
     writer.option("path", fresh_dir(spark, name)).saveAsTable(name)
     out = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # forgets the name; the files stay
@@ -115,18 +118,23 @@ def question(pack: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> p
     return pd.DataFrame(asked, columns=["pack", "bucket", "keys", "values"])
 
 
-def ask(packs: DataFrame, questions: Callable[[dict], tuple[np.ndarray, np.ndarray]], buckets: int,
-        answer: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str) -> DataFrame:
-    """Stored table ``pack, bucket, reply, known, total`` of the answers to each pack's ``(keys, values)``.
+def ask(packs: DataFrame, questions: Callable[[dict], tuple[np.ndarray, np.ndarray]], size: int,
+        answer: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str, bits: int = 64) -> DataFrame:
+    """Stored table ``pack`` and ``name``, a list of ``bucket, reply, known, total``: the answers to each pack's ``(keys, values)``.
 
     ``answer`` gets the keys and values that all packs sent to a bucket, in order of pack, and returns
-    a number for each key.  A key with several values has a row of them, laid end to end for ``answer``.  ``known`` is how many distinct keys of the bucket have an answer over 0,
-    and ``total`` the sum of its values.
+    a number for each key.  A key with several values has a row of them, laid end to end for ``answer``.
+    ``known`` is how many distinct keys of the bucket have an answer over 0, and ``total`` the sum of its
+    values.  ``size`` is that of all texts.  The table is split by pack as the packs are, so joining the two
+    moves neither.  Only the first ``bits`` of the keys are sent; those that are equal so far count as one.
     """
+    buckets, first = size // BUCKET_BYTES + 1, np.uint64((1 << 64) - (1 << (64 - bits)))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("pack", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())])
         for row in rows_of(batches):
-            asked = question(row["pack"], *questions(row), buckets)
+            keys, values = questions(row)
+            asked = question(row["pack"], keys & first, values, buckets)
             yield pa.RecordBatch.from_pandas(asked, schema=schema, preserve_index=False)
 
     def reply(group: pd.DataFrame) -> pd.DataFrame:
@@ -143,13 +151,14 @@ def ask(packs: DataFrame, questions: Callable[[dict], tuple[np.ndarray, np.ndarr
     asked = packs.mapInArrow(send, QUESTION)
     answered = asked.groupBy("bucket").applyInPandas(
         reply, "pack long, bucket long, known long, total long, reply binary")
-    return stored(answered, name)
+    one = F.struct("bucket", "reply", "known", "total")
+    gather = lambda rows: rows.groupBy("pack").agg(F.array_sort(F.collect_list(one)).alias(name))
+    return bucketed(answered, "pack", size // TASK_BYTES + 1, gather)
 
 
 def with_replies(packs: DataFrame, replies: DataFrame, name: str) -> DataFrame:
     """``packs`` with column ``name``: all replies to a pack, in order of bucket, thus of key."""
-    own = replies.groupBy("pack").agg(F.array_sort(F.collect_list(F.struct("bucket", "reply"))).alias(name))
-    return packs.join(own.withColumn(name, F.col(f"{name}.reply")), "pack", "left")
+    return packs.join(replies, "pack", "left").withColumn(name, F.col(f"{name}.reply"))
 
 
 def answers_of(replies: list[bytes] | None) -> np.ndarray:

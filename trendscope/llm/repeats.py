@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from trendscope.llm.packs import (
-    BUCKET_BYTES, PACK_BYTES, answers_of, ask, body_of, pack_texts, rows_of, with_replies,
+    PACK_BYTES, answers_of, ask, body_of, pack_texts, rows_of, with_replies,
 )
 
 #: Every distance modulo PERIOD is a difference of two of these places.
@@ -177,10 +177,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     repeat a text are copies of each other.  Null texts are empty.  ``length`` is at least 304.
     """
     packs, total = pack_texts(docs, id, text, PACK_BYTES)
-    buckets = total // BUCKET_BYTES + 1
-    ranks = ask(packs, lambda row: Pack(row, length).ask_ranks(), buckets, repeated, "repeat_ranks")
+    ranks = ask(packs, lambda row: Pack(row, length).ask_ranks(), total, repeated, "ranks")
     packs = with_replies(packs, ranks, "ranks")
-    suffixes = ask(packs, lambda row: Pack(row, length).ask_suffixes(row["ranks"]), buckets, repeated, "repeat_suffixes")
+    suffixes = ask(packs, lambda row: Pack(row, length).ask_suffixes(row["ranks"]), total, repeated, "suffixes")
     packs = with_replies(packs, suffixes, "suffixes")
     id_type = packs.schema["ids"].dataType.elementType
     run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
