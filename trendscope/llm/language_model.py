@@ -34,8 +34,8 @@ from trendscope.llm.packs import (
 DISCOUNT = 0.75
 #: The token that ends a text, and stands before its first word.
 END = b""
-#: Sums of fractions travel as whole numbers of this part of one.
-UNIT = 2.0 ** -20
+#: Kinds, words seen once and gains travel as whole numbers of these parts of one.
+UNITS = np.array([2.0 ** -12, 1, 2.0 ** -10])
 
 
 def follow(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -144,11 +144,11 @@ class Words:
             for total, part in zip(sums, (1 / times, times == 1, gain)):
                 total += np.bincount(here, part, len(found))
             shorter = np.maximum(x.times / np.maximum(x.n, 1), shorter)
-        return found, np.rint(np.stack(sums, 1) / UNIT).astype(np.int64).view(np.uint64)
+        return found, np.rint(np.stack(sums, 1) / UNITS).astype(np.int64).view(np.uint64)
 
     def chances(self, root: np.ndarray, replies: list[bytes]) -> np.ndarray:
         """Probability of each token after the longest state before it."""
-        kinds, start, chance = (answers_of(replies) * UNIT)[self.tested()[1]], 0, root
+        kinds, start, chance = (answers_of(replies) * UNITS[0])[self.tested()[1]], 0, root
         for x in self.levels[:-1]:
             own = np.zeros(len(root))
             own[x.inside] = kinds[start:start + x.inside.sum()]
@@ -163,13 +163,13 @@ def states(contexts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     _, place = np.unique(contexts, return_inverse=True)
     sums = np.zeros((place.max() + 1, 3), np.int64)
     np.add.at(sums, place, evidence.view(np.int64).reshape(-1, 3))
-    kinds, single, gain = sums.T * UNIT
-    worth = (kinds > 0) & (gain + single * np.log(np.maximum(kinds, UNIT)) > 0)
+    kinds, single, gain = sums.T * UNITS[:, None]
+    worth = (kinds > 0) & (gain + single * np.log(np.maximum(kinds, UNITS[0])) > 0)
     return np.where(worth, sums[:, 0], 0).astype(np.uint64)[place]
 
 
 def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", held_out: str = "held_out",
-                       depth: int = 3, least: int = 4) -> DataFrame:
+                       depth: int = 3, least: int = 8) -> DataFrame:
     """``id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     The model learns from the rows whose boolean column ``held_out`` is not true and scores all

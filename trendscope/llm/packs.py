@@ -27,7 +27,7 @@ from trendscope.workspace import fresh_dir
 
 #: Text of a pack, and text for which there is a bucket: small, as a task makes arrays of many times their size.
 PACK_BYTES = 512 << 10
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 3 << 20
 #: Text that one task works on.
 TASK_BYTES = 16 << 20
 QUESTION = "pack long, bucket long, keys binary, values binary"
