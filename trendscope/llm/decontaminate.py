@@ -9,6 +9,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendscope.llm.running import unused
 from trendscope.workspace import stored
 
 #: Seeds of benchmarks up to this number are broadcast (16 MB); more are joined by a shuffle.
@@ -90,11 +91,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
         F.max("same_words").alias("same_words"), F.max("least").alias("compared_words"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows that hold a passage of a benchmark item, whatever their ids."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "benchmark_input")
-    leaked = benchmark_overlaps(rows, benchmark, "_row", **options).select("_row")
-    return rows.join(leaked, "_row", "left_anti").select(docs.columns)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_words: int = 8, **options) -> DataFrame:
+    """``docs`` without the rows that hold a passage of a benchmark item, whatever their ids.
+
+    Items of fewer than ``least_words`` words, such as "Yes", occur in many clean texts and remove nothing.
+    """
+    row = unused(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "benchmark_input")
+    leaked = benchmark_overlaps(rows, benchmark, row, **options).where(F.col("compared_words") >= least_words)
+    return rows.join(leaked.select(row), row, "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:

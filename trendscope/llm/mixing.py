@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendscope.llm.running import running_total
+from trendscope.llm.running import running_total, unused
 from trendscope.workspace import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -149,14 +149,14 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
     Documents that give no words are not in the mix.  ``options`` are those of
     :func:`mix_sources`.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_input")
-    pieces, sizes = mix_sources(rows, "_row", text, source, **options)
+    row, parts, whole, words = (unused(docs, name) for name in ("row", "parts", "whole", "words"))
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "mix_input")
+    pieces, sizes = mix_sources(rows, row, text, source, **options)
     taken = pieces.groupBy("number", "start", "pass").agg(
-        F.sum("words").alias("_taken"), F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_parts"))
+        F.sum("words").alias("taken"), F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("parts"))
     taken = taken.join(sizes.where("size > 0"), ["number", "start"]).select(
-        F.col("id").alias("_row"), "_parts", (F.col("_taken") == F.col("size")).alias("_whole"))
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    mixed = rows.join(taken, "_row").withColumn("_words", F.when(~F.col("_whole"), words))
+        F.col("id").alias(row), F.col("parts").alias(parts), (F.col("taken") == F.col("size")).alias(whole))
+    mixed = rows.join(taken, row).withColumn(words, F.when(~F.col(whole), F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))
     cut = F.array_join(F.flatten(F.transform(
-        "_parts", lambda p: F.slice("_words", p["first_word"].cast("int") + 1, p["words"].cast("int")))), " ")
-    return mixed.withColumn(text, F.when(F.col("_whole"), F.col(text)).otherwise(cut)).select(docs.columns)
+        parts, lambda p: F.slice(words, p["first_word"].cast("int") + 1, p["words"].cast("int")))), " ")
+    return mixed.withColumn(text, F.when(F.col(whole), F.col(text)).otherwise(cut)).select(docs.columns)

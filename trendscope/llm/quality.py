@@ -112,20 +112,25 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 20, batch:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality",
-                max_texts: int = 8000) -> dict:
+                max_texts: int = 8000, max_passages: int = 64) -> dict:
     """A classifier of texts, learned from the labelled documents.
 
-    Learns from at most ``max_texts`` labelled documents, those of smallest hashed id.  The
-    features of this sample are what the driver gets.  Without any label, every score is 0.5.
+    Learns from at most ``max_texts`` labelled documents, those of smallest hashed id, and of each from
+    at most ``max_passages`` passages, chosen all over the text.  The features of this sample are what the
+    driver gets.  Without any label, every score is 0.5.
     """
     chosen = labels.where(F.col(label).isNotNull()).select(F.col(id).alias("_id"), F.col(label).cast("double").alias("_label"))
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_texts)
-    sample = docs.join(F.broadcast(chosen), F.col(id) == F.col("_id")).select(
-        F.col("_id").alias("id"), F.coalesce(text, F.lit("")).cast("binary").alias("text"), F.col("_label").alias("label"))
+    texts = docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
+    sample = texts.join(F.broadcast(chosen), F.col("id") == F.col("_id")).select("id", "text", F.col("_label").alias("label"))
+
+    def some(passages: np.ndarray) -> np.ndarray:
+        step = max(1.0, len(passages) / max_passages)
+        return passages[np.arange(0, len(passages), step).astype(int)[:max_passages]]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            rows["text"] = [features([t])[0].tobytes() for t in rows["text"]]
+            rows["text"] = [some(features([t])[0]).tobytes() for t in rows["text"]]
             yield rows
 
     found = sample.mapInPandas(encode, sample.schema).toPandas().sort_values(["id", "text"])

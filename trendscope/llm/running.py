@@ -1,4 +1,4 @@
-"""Running totals over groups of any size."""
+"""Running totals over groups of any size, and names for columns that pass through a user's table."""
 
 from __future__ import annotations
 
@@ -27,3 +27,10 @@ def running_total(rows: DataFrame, by: str, value: str, order: list[str], name:
     total = F.coalesce(F.sum(value).over(within), F.lit(0)) + F.col("_start")
     joined = rows.join(sums, (F.col("_bucket") == F.col("_b")) & F.col(by).eqNullSafe(F.col("_by")))
     return joined.withColumn(name, total).drop("_place", "_bucket", "_b", "_by", "_start")
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as tell it from the columns of ``df``."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = f"_{name}"
+    return name

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendscope.operators.graph import connected_components
+from trendscope.llm.running import unused
 from trendscope.workspace import stored
 
 HASH_SEED = 42
@@ -94,11 +95,12 @@ def one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
 
     Rows are told apart even if their ids are equal or null, so each group keeps exactly one.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash_input")
-    ranked = rows.withColumn("_rank", F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), "_row"))
-    groups = near_duplicates(ranked, "_rank", text, shingle, max_bits)
-    kept = groups.where(F.col("_rank").eqNullSafe(F.col("component"))).select("_rank._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = unused(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "simhash_input")
+    rank = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), F.col(row).alias("row"))
+    groups = near_duplicates(rows.select(rank.alias("rank"), F.col(text).alias("text")), "rank", "text", shingle, max_bits)
+    kept = groups.where(F.col("rank").eqNullSafe(F.col("component"))).select(F.col("rank.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def simhash_groups(spark, folder: str) -> DataFrame:
