@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendscope.llm.decontaminate import without_benchmark
 from trendscope.llm.mixing import mixed_documents
 from trendscope.llm.quality import fit_quality, quality_scores
+from trendscope.llm.running import unused
 from trendscope.llm.sharding import shard_documents
 from trendscope.llm.simhash import one_of_each
 from trendscope.workspace import stored
@@ -20,7 +21,8 @@ from trendscope.workspace import stored
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on all quality labels, does not reject."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_scores(docs, model, score="_quality").where("_quality >= 0.5").drop("_quality")
+    score = unused(docs, "quality")
+    return quality_scores(docs, model, score=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
