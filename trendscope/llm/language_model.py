@@ -144,7 +144,8 @@ class Words:
             for total, part in zip(sums, (1 / times, times == 1, gain)):
                 total += np.bincount(here, part, len(found))
             shorter = np.maximum(x.times / np.maximum(x.n, 1), shorter)
-        return found, np.rint(np.stack(sums, 1) / UNITS).astype(np.int64).view(np.uint64)
+        whole = np.rint(np.stack(sums, 1) / UNITS).astype(np.int64)
+        return found, (whole << 1 ^ whole >> 63).view(np.uint64)  # the sign comes last: small numbers have few bytes
 
     def chances(self, root: np.ndarray, replies: list[bytes]) -> np.ndarray:
         """Probability of each token after the longest state before it."""
@@ -162,7 +163,8 @@ def states(contexts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     """Answer each context with the number of different words after it, or 0 if it is not worth a state."""
     _, place = np.unique(contexts, return_inverse=True)
     sums = np.zeros((place.max() + 1, 3), np.int64)
-    np.add.at(sums, place, evidence.view(np.int64).reshape(-1, 3))
+    evidence = evidence.view(np.int64).reshape(-1, 3)
+    np.add.at(sums, place, evidence >> 1 ^ -(evidence & 1))
     kinds, single, gain = sums.T * UNITS[:, None]
     worth = (kinds > 0) & (gain + single * np.log(np.maximum(kinds, UNITS[0])) > 0)
     return np.where(worth, sums[:, 0], 0).astype(np.uint64)[place]
