@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscope.workspace import stored
@@ -14,28 +14,42 @@ BASE = [("assign", ASSIGNED, 2, 6), ("access", r"AKIA[A-Z0-9]{16,}", 0, 20), ("h
 WIDE = ("key", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
 
-def matches(text: str, kind: str, pattern: str, group: int, least: int, rank: int) -> Column:
-    """``start, rank, end, kind, value`` of the leftmost matches that do not overlap, in code points.
-
-    The pieces between matches and the matches themselves are added up to find the places.
-    Matches whose ``group`` is shorter than ``least`` are dropped after matching.
-    """
+def matches(text: str, pattern: str, group: int) -> Column:
+    """``gap, length, value`` of the leftmost matches that do not overlap: code points since the last one, and its own."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value"))
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
+    steps = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+                         F.transform(found, F.length).alias("length"), values.alias("value"))
+    return F.filter(steps, lambda s: s["length"].isNotNull())  # text after the last match has none
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(kind).alias("kind"), x["value"].alias("value"))
-        keep = F.coalesce(F.length(x["value"]) >= F.lit(least), F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(empty)
+def candidates(rows: DataFrame) -> DataFrame:
+    """``id, digest, repository, owner, span`` for the ``hits`` of ``rows``; equal rows count once.
+
+    Running sums over the matches of one text give their places, and running extremes tell which
+    long keys lie outside the base spans, so the work grows with the matches and not with their pairs.
+    """
+    rules = [*BASE, WIDE]
+    row = ["id", "digest", "repository", "owner"]
+    texts = rows.where(F.exists("hits", lambda steps: F.size(steps) > 0)).groupBy(*row).agg(F.first("hits").alias("hits"))
+    steps = texts.select(*row, F.posexplode("hits").alias("rank", "steps")).select(
+        *row, "rank", F.posexplode("steps").alias("at", "step"))
+    so_far = Window.partitionBy(*row, "rank").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("step.gap") + F.col("step.length")).over(so_far).cast("int")
+    of_rule = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("rank") + 1)
+    spans = steps.withColumn("end", end).select(
+        *row, (F.col("end") - F.col("step.length")).alias("start"), "rank", "end",
+        of_rule([kind for kind, *_ in rules]).alias("kind"), F.col("step.value").alias("value"),
+        (F.col("rank") < len(BASE)).alias("base"), of_rule([least for *_, least in rules]).alias("least"))
+    spans = spans.where((F.length("value") >= F.col("least"))
+                        & (F.col("base") | (F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))))
+    by_start = Window.partitionBy(*row)
+    reached = F.max(F.when(F.col("base"), F.col("end"))).over(by_start.orderBy("start"))
+    following = F.min(F.when(F.col("base"), F.col("start"))).over(by_start.orderBy(F.desc("start")))
+    spans = spans.withColumn("reached", reached).withColumn("following", following)
+    outside = (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce("following", "end") >= F.col("end"))
+    return spans.where(F.col("base") | outside).select(
+        *row, F.struct("start", "rank", "end", "kind", "value", "base").alias("span"))
 
 
 def scan_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", repository: str = "doc_id",
@@ -53,17 +67,10 @@ def scan_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", reposi
     """
     rows = docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text"),
                        F.col(repository).alias("repository"), F.col(owner).alias("owner"))
-    base = F.concat(*(matches("text", *rule, rank) for rank, rule in enumerate(BASE)))
-    wide = F.filter(matches("text", *WIDE, len(BASE)),
-                    lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
-    rows = stored(rows.select("id", F.xxhash64("text").alias("digest"), "repository", "owner",
-                              base.alias("base"), wide.alias("wide")), "secret_candidates")
-    outside = F.filter("wide", lambda w: ~F.exists(
-        "base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-    found = rows.select("id", "digest", "repository", "owner", F.explode(F.concat(
-        F.transform("base", lambda s: s.withField("base", F.lit(True))),
-        F.transform(outside, lambda s: s.withField("base", F.lit(False))))).alias("span"))
-    found = found.withColumn("secret", F.sha2(F.col("span.value"), 256))
+    hits = F.array(*(matches("text", pattern, group) for _, pattern, group, _ in [*BASE, WIDE]))
+    rows = stored(rows.select("id", F.xxhash64("text").alias("digest"), "repository", "owner", hits.alias("hits")),
+                  "secret_hits")
+    found = stored(candidates(rows).withColumn("secret", F.sha2(F.col("span.value"), 256)), "secret_candidates")
 
     holders = found.groupBy("secret", "owner", "repository").agg(F.lit(1))
     by_owner = holders.groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("repositories"))
