@@ -80,6 +80,10 @@ class Level:
     n: np.ndarray  # how often training texts have the context
     times: np.ndarray | None = None  # and how often with the token after it
 
+    def tested(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct contexts to be tested, and the place there of each token after one."""
+        return np.unique(self.contexts[self.inside], return_inverse=True)
+
 
 class Words:
     """The tokens of a pack, and what the corpus has told of them so far: the replies in ``row``."""
@@ -122,38 +126,31 @@ class Words:
         found, at = np.unique(self.grams()[inside], return_inverse=True)
         return found, np.bincount(at, self.trains[inside], len(found)).astype(np.uint64)
 
-    def tested(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct contexts of all lengths to be tested; each token's place there, length by length."""
-        return np.unique(np.concatenate([x.contexts[x.inside] for x in self.levels[:-1]]), return_inverse=True)
-
     def evidence(self, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct contexts to be tested, with three sums over the training tokens after each.
+        """Distinct contexts of the longest counted length to be tested, with three sums over the training tokens after each.
 
         They are the different next words (each gram adds 1 in all), those seen once, and the gain in log
         probability over the shorter context.  Each token is judged as if it had not been counted.
         What a word seen once gains also depends on the first sum, which :func:`states` adds.
         """
-        found, at = self.tested()
-        sums, start, shorter = np.zeros((3, len(found))), 0, root
-        for x in self.levels[:-1]:
-            here = at[start:start + x.inside.sum()][self.trains[x.inside]]
-            start += x.inside.sum()
-            used = x.inside & self.trains
-            n, times = x.n[used], x.times[used]
-            gain = np.log(np.where(times > 1, np.maximum(times - 1 - DISCOUNT, 1e-9) / shorter[used], DISCOUNT) / n)
-            for total, part in zip(sums, (1 / times, times == 1, gain)):
-                total += np.bincount(here, part, len(found))
-            shorter = np.maximum(x.times / np.maximum(x.n, 1), shorter)
-        whole = np.rint(np.stack(sums, 1) / UNITS).astype(np.int64)
+        *shorter_ones, x, _ = self.levels
+        shorter = root
+        for level in shorter_ones:
+            shorter = np.maximum(level.times / np.maximum(level.n, 1), shorter)
+        found, at = x.tested()
+        used, here = x.inside & self.trains, at[self.trains[x.inside]]
+        n, times = x.n[used], x.times[used]
+        gain = np.log(np.where(times > 1, np.maximum(times - 1 - DISCOUNT, 1e-9) / shorter[used], DISCOUNT) / n)
+        sums = np.stack([np.bincount(here, part, len(found)) for part in (1 / times, times == 1, gain)], 1)
+        whole = np.rint(sums / UNITS).astype(np.int64)
         return found, (whole << 1 ^ whole >> 63).view(np.uint64)  # the sign comes last: small numbers have few bytes
 
-    def chances(self, root: np.ndarray, replies: list[bytes]) -> np.ndarray:
-        """Probability of each token after the longest state before it."""
-        kinds, start, chance = (answers_of(replies) * UNITS[0])[self.tested()[1]], 0, root
-        for x in self.levels[:-1]:
+    def chances(self, root: np.ndarray, replies: list[list[bytes]]) -> np.ndarray:
+        """Probability of each token after the longest state before it; ``replies`` about contexts of each length."""
+        chance = root
+        for x, kinds in zip(self.levels, replies):
             own = np.zeros(len(root))
-            own[x.inside] = kinds[start:start + x.inside.sum()]
-            start += x.inside.sum()
+            own[x.inside] = (answers_of(kinds) * UNITS[0])[x.tested()[1]]
             longer = (np.maximum(x.times - DISCOUNT, 0) + DISCOUNT * own * chance) / np.maximum(x.n, 1)
             chance = np.where(own > 0, longer, chance)
         return chance
@@ -192,18 +189,21 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
     sums = words.select(F.inline("words")).groupBy("bucket").agg(F.max("known").alias("known"), F.max("total").alias("total"))
     known, total = (int(n or 0) for n in sums.agg(F.sum("known"), F.sum("total")).first())
     unit = total + 0.5 * (known + 1)
-    packs = with_replies(packs, words, "words").withColumn("grams", F.array().cast("array<array<binary>>"))
-    for length in range(1, depth + 1):
-        grams = ask(packs, lambda row: Words(row, least).counted_grams(), size, totals, "found", bits)
-        packs = with_replies(packs, grams, "found")
-        found = F.coalesce("found", F.array().cast("array<binary>"))
-        packs = packs.withColumn("grams", F.concat("grams", F.array(found))).drop("found")
 
     def ask_states(row: dict) -> tuple[np.ndarray, np.ndarray]:
         w = Words(row, least)
         return w.evidence((w.count + 0.5) / unit)
 
-    packs = with_replies(packs, ask(packs, ask_states, size, states, "states", bits), "states")
+    packs = with_replies(packs, words, "words").withColumn("grams", F.array().cast("array<array<binary>>"))
+    none, kinds = F.array().cast("array<binary>"), []
+    for length in range(1, depth + 1):
+        grams = ask(packs, lambda row: Words(row, least).counted_grams(), size, totals, "found", bits)
+        packs = with_replies(packs, grams, "found")
+        packs = packs.withColumn("grams", F.concat("grams", F.array(F.coalesce("found", none)))).drop("found")
+        kinds.append(ask(packs, ask_states, size, states, f"kinds_{length}", bits))
+    for length, replies in enumerate(kinds, 1):
+        packs = with_replies(packs, replies, f"kinds_{length}")
+    packs = packs.withColumn("states", F.array(*(F.coalesce(f"kinds_{k}", none) for k in range(1, depth + 1))))
 
     spark_type = docs.schema[id].dataType
     id_type = to_arrow_type(spark_type)

@@ -30,17 +30,25 @@ PACK_BYTES = 512 << 10
 BUCKET_BYTES = 3 << 20
 #: Text that one task works on.
 TASK_BYTES = 16 << 20
+#: Lets Spark delete what a query shuffled as soon as the query ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 QUESTION = "pack long, bucket long, keys binary, values binary"
 
 
 def bucketed(df: DataFrame, key: str, buckets: int, gather: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """``df`` stored in files split by a hash of ``key``, so that joins on it only move the other side.
 
-    ``gather`` may group the rows by ``key`` once they are split.
+    ``gather`` may group the rows by ``key`` once they are split.  Later steps read the files alone, so
+    what was shuffled to make them is deleted at once.
     """
     spark, name = df.sparkSession, f"by_{key}_{uuid.uuid4().hex}"
-    writer = gather(df.repartition(buckets, key)).write.bucketBy(buckets, key)
-    writer.option("path", fresh_dir(spark, name)).saveAsTable(name)
+    setting = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        writer = gather(df.repartition(buckets, key)).write.bucketBy(buckets, key)
+        writer.option("path", fresh_dir(spark, name)).saveAsTable(name)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, setting)
     out = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # forgets the name; the files stay
     return out
@@ -101,12 +109,14 @@ def body_of(row: dict) -> bytes:
 
 
 def to_bytes(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with equal places of all bytes together, as sorted or small numbers compress well so."""
-    return numbers.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers, or rows of them, with equal places of all bytes together: sorted or small ones compress well so."""
+    places = 8 * (numbers.shape[1] if numbers.ndim > 1 else 1)
+    return numbers.astype("<u8", order="C", copy=False).view(np.uint8).reshape(-1, places).T.tobytes()
 
 
-def from_bytes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
+def from_bytes(data: bytes, columns: int = 1) -> np.ndarray:
+    """The numbers of :func:`to_bytes`, row after row."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8 * columns, -1).T).view("<u8").reshape(-1)
 
 
 def question(pack: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> pd.DataFrame:
@@ -142,7 +152,7 @@ def ask(packs: DataFrame, questions: Callable[[dict], tuple[np.ndarray, np.ndarr
         keys = [from_bytes(k) for k in group["keys"]]
         ends = np.cumsum([len(k) for k in keys])
         keys = np.concatenate(keys)
-        values = np.concatenate([from_bytes(v) for v in group["values"]])
+        values = np.concatenate([from_bytes(v, len(v) // len(k)) for k, v in zip(group["keys"], group["values"])])
         answers = answer(keys, values)
         known = len(np.unique(keys[answers > 0]))
         return pd.DataFrame({"pack": group["pack"], "bucket": group["bucket"], "known": known, "total": int(values.view(np.int64).sum()),
