@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.test_community import archive, rows_of
+from trendscope.operators.developers import repo_languages
 from trendscope.operators.gaps import archive_gaps
 from trendscope.operators.histories import resolve_event_repos
 from trendscope.operators.surges import star_surges
@@ -75,3 +76,11 @@ def test_report_grows_with_new_files_only(spark, data_dir, tmp):
         inputs.tagged_posts().rows, inputs.catalog(), settings))
     rounded = lambda df: sorted((*r[:4], round(r[4], 6)) for r in df.select("table", "_id", "time", "language", "score").collect())
     assert rounded(read_tables(spark, store)) == rounded(whole)
+
+
+def test_languages_of_repositories_are_not_sent_whole_to_every_machine(spark):
+    main = spark.createDataFrame([("a/b", "Go"), ("a/b", "Go"), ("c/d", "Rust")], "repo_name string, language string")
+    pushes = spark.createDataFrame([("a/b", 1), ("c/d", 2)], "repo_name string, developer long")
+    found = pushes.join(repo_languages(main), "repo_name")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("a/b", 1, "Go"), ("c/d", 2, "Rust")]
