@@ -10,10 +10,10 @@ from trendscope.workspace import stored
 
 #: A group is moved in up to so many parts, so that a large one can fill several shards.
 PARTS = 1024
-#: Groups of more than this fraction of a shard are placed one by one; there are few of them.
+#: Groups of more than this fraction of a shard may have to be split; there are few of them.
 LARGE = 1 / 64
-#: Smaller groups and single documents fill the shards in classes of size, largest first; sizes of a class
-#: differ by less than this factor.
+#: What label propagation leaves over fills the shards in classes of size, largest first; the logarithms to
+#: base 2 of sizes of a class differ by less than this.
 CLASS_BITS = 4
 
 
@@ -89,13 +89,42 @@ def gather_links(units: DataFrame, shards: int, capacity: float) -> DataFrame:
             "link", "part", "bytes", F.coalesce("target", "shard").alias("shard")), "shard_units")
 
 
+def gather_groups(parts: DataFrame, room: list[float]) -> DataFrame:
+    """Balanced label propagation over ``link, part, bytes`` of groups that each fit a shard: ``link, bytes, shard``.
+
+    The parts of a group start apart, in pseudorandom shards.  In each round a group calls all its parts to the
+    shard that holds most of its bytes, and they follow if the shard has ``room``.  As all parts leave where
+    they were, shards exchange parts and full ones do not stop them.  A shard that has to refuse a group takes part
+    in no further round.  The rounds end when no group has a part in a shard that still does; groups that are
+    left then are not in the result.
+    """
+    ends = [sum(room[:k + 1]) for k in range(len(room))]
+    at = F.pmod(F.xxhash64("link", "part"), F.lit(1 << 30)) * F.lit(ends[-1] / (1 << 30))
+    held = stored(parts.groupBy("link", interval(at, ends).alias("shard")).agg(F.sum("bytes").alias("held")), "shard_apart")
+    settled, room = held.select("link", F.col("held").alias("bytes"), "shard").limit(0), list(room)
+    while True:
+        best = F.struct("held", F.xxhash64("link", "shard"), "shard")  # equal holders by lot
+        calls = held.groupBy("link").agg(F.sum("held").alias("bytes"), F.max(F.when(
+            F.element_at(F.array(*map(F.lit, room)), F.col("shard") + 1) > 0, best))["shard"].alias("shard"))
+        calls = stored(calls.where("shard is not null"), "shard_group_calls")
+        if calls.isEmpty():
+            return settled
+        fits = F.col("queue") + F.col("bytes") <= F.element_at(F.array(*map(F.lit, room)), F.col("shard") + 1)
+        calls = stored(running_total(calls, "shard", "bytes", ["link"], "queue").withColumn("fits", fits), "shard_groups")
+        settled = settled.unionByName(calls.where("fits").select("link", "bytes", "shard"))
+        for r in calls.groupBy("shard").agg(F.sum(F.when(F.col("fits"), F.col("bytes"))).alias("bytes"),
+                                            F.every("fits").alias("all")).collect():  # one row for each shard
+            room[r["shard"]] = room[r["shard"]] - (r["bytes"] or 0) if r["all"] else 0.0
+        held = stored(held.join(calls.where("not fits").select("link"), "link", "left_semi"), "shard_apart")
+
+
 def shard_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", shards: int = 16) -> DataFrame:
     """``id, size, text_crc32, shard, slot`` for every row of ``docs``.
 
     ``size`` is the text's UTF-8 length plus one, and shards get near equal sums of it.
-    Documents with equal texts are linked and share a shard.  Only a group of more than 1/64 of a shard
-    that fits no shard whole, beside other such groups, spreads over as few as label
-    propagation finds.  ``slot`` numbers the documents of a shard from 0 without gaps.  The result
+    Documents with equal texts are linked, and label propagation brings them together in a shard.  Only a
+    group of more than 1/64 of a shard that fits no shard whole, beside other such groups, spreads over as few as
+    it finds.  ``slot`` numbers the documents of a shard from 0 without gaps.  The result
     depends only on ids and texts.  Rows that repeat an id and text stay together.
     """
     rows = docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
@@ -120,13 +149,17 @@ def shard_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", sha
     placed = gather_links(stored(start.select("link", "part", "bytes", home.alias("shard")), "shard_start"),
                           shards, capacity)
 
-    small = stored(links.where(~large).withColumn(
+    loads = _loads(placed, shards)
+    room = [max(0.0, capacity - x) for x in loads]
+    apart = stored(units.join(links.where(~large & (F.col("parts") > 1)).select("link"), "link", "left_semi"), "shard_groups")
+    share = (apart.agg(F.sum("bytes")).first()[0] or 0) / (sum(room) or 1)
+    filled = gather_groups(apart, [x * share for x in room])
+
+    small = stored(links.where(~large).join(filled, "link", "left_anti").withColumn(
         "class", F.floor(F.log2(F.col("bytes").cast("double")) / F.lit(CLASS_BITS))), "shard_small")
     small = stored(running_total(small, "class", "bytes", ["link"], "start"), "shard_queue")
     sums = {r["class"]: int(r["bytes"]) for r in  # a few classes, by the logarithm of the size
             small.groupBy("class").agg(F.sum("bytes").alias("bytes")).collect()}
-    filled = placed.select("link", "bytes", "shard").limit(0)
-    loads = _loads(placed, shards)
     for size_class in sorted(sums, reverse=True):
         room = [max(0.0, capacity - x) for x in map(sum, zip(loads, _loads(filled, shards)))]
         scale = sums[size_class] / (sum(room) or 1)
