@@ -98,7 +98,8 @@ def test_report_run_quarantine_matches_the_readers(spark, data_dir, tmp):
         key = (r["source"], r["record"], r["reason"])
         expected[key] = expected.get(key, 0) + 1
     assert per_record == expected
-    assert {r["table"]: r["documents"] for r in counts.collect()} == {
+    # All seven tables are published, those without documents too.
+    assert {r["table"]: r["documents"] for r in counts.collect()} == dict.fromkeys(rp.TABLE_NAMES, 0) | {
         r["table"]: r["count"] for r in docs.groupBy("table").count().collect()}
     lines = spark.read.text(f"{tmp}/run/tables/NumPost").count()
     assert lines == docs.where(F.col("table") == "NumPost").count()
