@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from trendscope.llm.packs import (
-    PACK_BYTES, answers_of, ask, body_of, from_bytes, pack_texts, rows_of, to_bytes, totals, with_replies,
+    PACK_BYTES, answers_of, ask, body_of, from_bytes, pack_settings, pack_texts, rows_of, to_bytes, totals, with_replies,
 )
+from trendscope.workspace import stored
 
 DISCOUNT = 0.75
 #: The token that ends a text, and stands before its first word.
@@ -218,8 +219,10 @@ def suffix_tree_scores(docs: DataFrame, id: str = "doc_id", text: str = "text",
                 "n_known": sums((w.count > 0).astype(np.int64)), "train_tokens": np.full(len(w.ids), total),
                 "base_score": sums(np.log10(root)), "score": sums(np.log10(w.chances(root, row["states"])))})
 
-    return packs.mapInArrow(score, f"id {spark_type.simpleString()}, held_out boolean, n_tokens long, n_known long, "
-                                   "train_tokens long, base_score double, score double").withColumnRenamed("id", id)
+    scores = packs.mapInArrow(score, f"id {spark_type.simpleString()}, held_out boolean, n_tokens long, n_known long, "
+                                     "train_tokens long, base_score double, score double").withColumnRenamed("id", id)
+    with pack_settings(docs.sparkSession):
+        return stored(scores, "suffix_tree_scores")
 
 
 def text_scores(spark, folder: str) -> DataFrame:
