@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,18 +52,17 @@ def tokens_of(texts: list[bytes]) -> tuple[list[int], bytes]:
 
     Texts are split and hashed here once; all later passes read numbers.
     """
-    tokens, ends = [], []
-    for text in texts:
-        tokens += text.lower().split()
-        tokens.append(END)
-        ends.append(len(tokens))
-    index = {w: i for i, w in enumerate(dict.fromkeys(tokens))}
-    keys = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index))
+    # What follows the white space at the end of a text is empty, as END is.
+    lines = pa.array([text.lower().lstrip() + b" " if text.strip() else END for text in texts], pa.binary())
+    tokens = pc.ascii_split_whitespace(lines.view(pa.string()))
+    index = tokens.flatten().dictionary_encode()
+    words = index.dictionary.view(pa.binary()).to_pylist()
+    keys = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     order = np.argsort(keys)
     place = np.empty(len(keys), np.uint32)
     place[order] = np.arange(len(keys), dtype=np.uint32)
-    at = place[np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens))]
-    return ends, to_bytes(keys[order]) + at.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    at = place[index.indices.to_numpy()]
+    return tokens.offsets[1:].to_pylist(), to_bytes(keys[order]) + at.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def before(values: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
