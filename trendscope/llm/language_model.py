@@ -160,9 +160,8 @@ class Words:
 def states(contexts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     """Answer each context with the number of different words after it, or 0 if it is not worth a state."""
     _, place = np.unique(contexts, return_inverse=True)
-    sums = np.zeros((place.max() + 1, 3), np.int64)
     evidence = evidence.view(np.int64).reshape(-1, 3)
-    np.add.at(sums, place, evidence >> 1 ^ -(evidence & 1))
+    sums = np.stack([np.bincount(place, part) for part in (evidence >> 1 ^ -(evidence & 1)).T], 1)
     kinds, single, gain = sums.T * UNITS[:, None]
     worth = (kinds > 0) & (gain + single * np.log(np.maximum(kinds, UNITS[0])) > 0)
     return np.where(worth, sums[:, 0], 0).astype(np.uint64)[place]
