@@ -1,13 +1,14 @@
 """Surges, gaps, name histories and the growing report over small rows made up for the tests."""
 
 import datetime
-from collections import Counter
+from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.test_community import archive, rows_of
+from tests.test_community import MAIN, archive, rows_of
+from trendscope.operators.careers import activity_subtotals
 from trendscope.operators.developers import repo_languages
 from trendscope.operators.gaps import archive_gaps
 from trendscope.operators.histories import resolve_event_repos
@@ -84,3 +85,31 @@ def test_languages_of_repositories_are_not_sent_whole_to_every_machine(spark):
     found = pushes.join(repo_languages(main), "repo_name")
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.collect())) == [("a/b", 1, "Go"), ("c/d", 2, "Rust")]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([None, "", "1", "2", "3"]), st.sampled_from(["PushEvent", "WatchEvent", "ForkEvent"]),
+                          st.sampled_from(["2015-01-01T00:00:00Z", "2015-04-01T00:00:00Z", "2015", None]),
+                          st.sampled_from(["o/a", "o/b", "o/none", "", None]), st.sampled_from([None, 1, 2])), max_size=25))
+def test_subtotals_count_nobody_twice(spark, rows):
+    languages, quarters = {"o/a": ["C", "Go"], "o/b": ["Go"]}, {"2015-01-01T00:00:00Z": "20151", "2015-04-01T00:00:00Z": "20152"}
+    events = archive(spark, [(kind, at, 1, name, who, number) for number, kind, at, name, who in rows])
+    main = spark.createDataFrame([(name, x, 200) for name, known in languages.items() for x in known * 2], MAIN)
+    expected = defaultdict(lambda: (set(), set(), set()))
+    for number, kind, at, name, who in rows:
+        if kind != "ForkEvent" and at in quarters:
+            for language in languages.get(name, ()):
+                values = quarters[at], "NumPush" if kind == "PushEvent" else "NumStar", language
+                for kept in range(8):
+                    for found, x in zip(expected[tuple(v if kept >> k & 1 else None for k, v in enumerate(values))], (number, who, name)):
+                        found.update({x} - {None})
+    found = activity_subtotals(events.withColumn("event_id", F.col("payload")), main)
+    assert rows_of(found) == sorted(((*k, *map(len, v)) for k, v in expected.items()), key=repr)
+
+
+def test_subtotals_copy_counts_and_not_events(spark):
+    main = spark.createDataFrame([("o/a", "Go", 200)], MAIN)
+    found = activity_subtotals(archive(spark, [("PushEvent", "2015-01-01T00:00:00Z", 1, "o/a", 1, None)]), main)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    copied = plan.index("Generate")
+    assert "Aggregate" in plan[copied:plan.index("Join")]
