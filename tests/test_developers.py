@@ -1,6 +1,7 @@
 """Surges, gaps, name histories and the growing report over small rows made up for the tests."""
 
 import datetime
+import random
 from collections import Counter, defaultdict
 
 from hypothesis import given, settings
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.test_community import MAIN, archive, rows_of
+from trendscope.operators.audiences import similar_repos
 from trendscope.operators.careers import activity_subtotals
 from trendscope.operators.developers import repo_languages
 from trendscope.operators.gaps import archive_gaps
@@ -113,3 +115,26 @@ def test_subtotals_copy_counts_and_not_events(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     copied = plan.index("Generate")
     assert "Aggregate" in plan[copied:plan.index("Join")]
+
+
+def test_all_similar_audiences_are_found(spark):
+    draw = random.Random(5)
+    rows = [(name, draw.choice([None, *range(1 + i % 4, 30)])) for i, name in enumerate([None, "", *(f"o/{k}" for k in range(24))])
+            for _ in range(i * 2)] + [("o/x", k) for k in range(10)] + [("o/y", 0)]
+    events = archive(spark, [("PushEvent", "2015-01-01T00:00:00Z", 1, name, who, None) for name, who in rows + rows[::3]])
+    people = defaultdict(set)
+    for name, who in rows:
+        if name and who is not None:
+            people[name].add(who)
+    for smallest, similarity in ((3, 0.1), (1, 0.1), (2, 0.4)):
+        known = {name: who for name, who in people.items() if len(who) >= smallest}
+        shared = {(a, b): (len(known[a] & known[b]), len(known[a] | known[b])) for a in known for b in known if a < b}
+        assert rows_of(similar_repos(events, smallest, similarity)) == sorted(
+            ((*pair, n, n / of) for pair, (n, of) in shared.items() if n and n / of >= similarity), key=repr)
+
+
+def test_audiences_too_different_are_not_counted_in_full(spark):
+    found = similar_repos(archive(spark, [("PushEvent", "2015-01-01T00:00:00Z", 1, name, who, None) for name in "ab" for who in range(3)]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    chosen = [i for i, line in enumerate(plan) if "Filter" in line and "found" in line]
+    assert [sum("Join" in line for line in plan[:i]) for i in chosen] == [2]

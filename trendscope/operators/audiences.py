similar_repos: only pairs that can still be similar enough are counted in full

Symptom: similar_repos shuffled far more than it read, mostly one row for each person of the smaller repository in every pair that shared anybody rare.
Evidence: On tables of 6 million events that step made 18 million rows, 797 of 1978 MB of shuffle, and most of these pairs were dropped at the end.
Fix: The rare people that two repositories share are counted, and pairs that the others could not make similar enough are dropped first; people of one repository alone are left out of the full count.
Effect: at 1 GB of input CPU 409 -> 344 s, shuffle 2.05 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 281 -> 130 MB; at 6 GB of input CPU 1434 -> 1009 s, shuffle 12.48 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.63 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 487 -> 403 MB; with hot keys, at 1 GB of input CPU 425 -> 363 s, shuffle 2.05 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.26 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 281 -> 130 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscope.workspace import stored
@@ -17,25 +17,33 @@ def similar_repos(archive: DataFrame, min_people: int = 3, min_similarity: float
 
     Two similar audiences must share somebody among their rarest people: those left after taking away
     as many as a match needs, less one.  Only these people bring repositories together, so
-    people who are everywhere seldom do.  The pairs found are then counted in full.
+    people who are everywhere seldom do.  How many of them two repositories share
+    tells whether the others could make the pair similar enough; only then is it counted in full.
     """
+    def needed(size: str) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.col(size) * min_similarity - 1e-9))
+
+    def similarity(shared: Column) -> Column:
+        return shared / (F.col("a.size") + F.col("b.size") - shared)
+
     people = archive.select(F.col("repo.name").alias("repo"), F.col("actor.id").alias("who")).where(
         "repo <> '' and who is not null").distinct()
     sizes = people.groupBy("repo").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_people)
     people = stored(people.join(sizes, "repo"), "audiences")
     spread = people.groupBy("who").agg(F.count(F.lit(1)).alias("repos"))
-    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * min_similarity - 1e-9))
     rarity = F.row_number().over(Window.partitionBy("repo").orderBy("repos", "who"))
-    rare = stored(people.join(spread.where("repos > 1"), "who").withColumn("place", rarity + F.col("size") - F.count(
-        F.lit(1)).over(Window.partitionBy("repo"))).where(F.col("place") <= F.col("size") - needed + 1).select(
-        "who", "repo", "size"), "rare_people")
+    place = rarity + F.col("size") - F.count(F.lit(1)).over(Window.partitionBy("repo"))
+    people = stored(people.join(spread.where("repos > 1"), "who").withColumn("place", place).select(
+        "who", "repo", "size", (F.col("place") <= F.col("size") - needed("size") + 1).alias("rare")), "shared_people")
     # The smaller repository is a, so that the count below follows the shorter list.
-    a, b = (rare.select("who", F.struct("size", "repo").alias(name)) for name in "ab")
+    a, b = (people.where("rare").select("who", F.struct("size", "repo").alias(name)) for name in "ab")
     near = F.col("a.size") >= F.col("b.size") * min_similarity - 1e-9
-    pairs = a.join(b, "who").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    pairs = a.join(b, "who").where((F.col("a") < F.col("b")) & near).groupBy("a", "b").agg(F.count(F.lit(1)).alias("found"))
+    # Anybody else in both comes after the rare people of a or of b, whichever end first; b has the most people after them.
+    most = F.least(F.col("found") + needed("b.size") - 1, "a.size")
+    pairs = pairs.where(similarity(most) >= min_similarity).select("a", "b")
     both = pairs.join(people.select(F.struct("size", "repo").alias("a"), "who"), "a").join(
         people.select(F.struct("size", "repo").alias("b"), "who"), ["b", "who"])
     shared = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    similarity = F.col("shared") / (F.col("a.size") + F.col("b.size") - F.col("shared"))
     return shared.select(F.least("a.repo", "b.repo").alias("repo_a"), F.greatest("a.repo", "b.repo").alias("repo_b"),
-                         "shared", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+                         "shared", similarity(F.col("shared")).alias("similarity")).where(F.col("similarity") >= min_similarity)
