@@ -220,3 +220,18 @@ def test_rejected_archive_lines_are_on_disk(spark, tmp):
     assert [tuple(r) for r in read_raw_events(spark, f"{tmp}/lines.json", f"{tmp}/bad").collect()] == [("1", "t", "o/a", "PushEvent")]
     assert "{broken" in {r["record"] for r in spark.read.parquet(f"{tmp}/bad").collect()}
     assert spark.read.parquet(f"{tmp}/bad").count() == 2
+
+
+def test_archive_lines_are_read_once(spark, tmp):
+    # Made-up archive lines: a repeated one, fields of the wrong type, missing and empty values, a number and a blank line.
+    good = '{"id": "1", "type": "PushEvent", "created_at": "t", "repo": {"id": 1, "name": "o/a"}, "actor": {"id": 1}}'
+    bad = [good.replace('"repo": {"id": 1', '"repo": {"id": "x"'), good.replace('"t"', "null"), '{"id": "1", "repo": null}', "7"]
+    with open(f"{tmp}/lines.json", "w") as file:
+        file.write("\n".join([good, good, good.replace('{"id": 1}', '"x"'), good.replace('"o/a"', '""'), "", *bad]))
+    found = read_raw_events(spark, f"{tmp}/lines.json", f"{tmp}/bad")
+    assert sorted(map(tuple, found.collect())) == [("1", "t", "", "PushEvent")] + [("1", "t", "o/a", "PushEvent")] * 3
+    missing = "missing id, created_at, repo.name or type"
+    assert sorted((r["reason"], r["record"]) for r in spark.read.parquet(f"{tmp}/bad").collect()) == [
+        (missing, '{"id":"1","type":"PushEvent","repo":{"id":1,"name":"o/a"}}'), (missing, '{"id":"1"}'),
+        ("not a JSON object", "7"), ("not a JSON object", bad[0])]
+    assert found.inputFiles() == []
